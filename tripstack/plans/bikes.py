@@ -231,3 +231,31 @@ ANSWERS_SCHEMA = (
     "top_bike_id bigint, top_bike_seconds bigint, far_id_a bigint, far_id_b bigint, "
     "far_km double, bike_count bigint, long_trip_count bigint"
 )
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict recorded trip durations; trips whose id is a multiple of 10 are held out.
+
+    Saves the fitted route-median tables to ``model/`` and the test median absolute
+    error, next to that of always predicting the training median, to ``metrics/``.
+    Returns trip_id, predicted_seconds for the test trips.
+    """
+    from tripstack.operators.models import RouteMedianModel, median_absolute_error
+
+    out_dir = out_dir or work_path(spark, "trip_duration_model")
+    trips = _unique_trips(spark, data_dir).select(
+        "trip_id", "start_terminal", "end_terminal", "start_date", "subscription_type", "duration"
+    )
+    test_rows = F.col("trip_id") % 10 == 0
+    train, test = trips.where(~test_rows), trips.where(test_rows)
+    model = RouteMedianModel().fit(train)
+    model.save(f"{out_dir}/model")
+    pred = model.transform(test).select("trip_id", "duration", "predicted_seconds").checkpoint()
+    median = train.agg(F.percentile_approx("duration", 0.5, 10000)).first()[0]
+    mae = median_absolute_error(pred, "duration", "predicted_seconds")
+    base = median_absolute_error(pred.withColumn("b", F.lit(float(median))), "duration", "b")
+    write_report_parquet(
+        spark.createDataFrame([(float(mae), float(base))], "test_median_ae double, median_baseline_ae double"),
+        f"{out_dir}/metrics",
+    )
+    return pred.select("trip_id", "predicted_seconds")

@@ -25,7 +25,14 @@ def _text_schema(schema: StructType) -> StructType:
 
 
 def _read_text_columns(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    raw = spark.read.schema(_text_schema(schema)).option("header", "false").option("mode", "FAILFAST").csv(path)
+    raw = (
+        spark.read.schema(_text_schema(schema))
+        .option("header", "false")
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
     is_header = reduce(lambda a, b: a & b, [F.col(f.name) == F.lit(f.name) for f in schema.fields])
     return raw.where(~F.coalesce(is_header, F.lit(False)))
 
@@ -62,5 +69,5 @@ def write_trips_csv(trips: DataFrame, path: str, files: int | None = None) -> st
     )
     if files:
         out = out.repartition(files)
-    out.write.option("header", "true").csv(path)
+    out.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
     return path
