@@ -17,44 +17,54 @@ def pagerank(
     spark: SparkSession,
     edges: DataFrame,
     damping: float = 0.85,
-    max_iter: int = 300,
-    tol: float = 1e-12,
-    checkpoint_every: int = 10,
+    max_iter: int = 500,
+    tol: float = 1e-10,
+    check_every: int = 10,
 ) -> DataFrame:
     """PageRank over weighted edges (src, dst, w): terminal, rank.
 
-    Rank mass of nodes without outgoing edges is spread evenly over all nodes, so
-    ranks sum to 1.  Each iteration is one join of the rank vector with the
-    out-normalised edges and one aggregation by destination.  Ranks are cached per
-    iteration and written to the shared checkpoint folder every few iterations, so
-    the plan stays short and a lost executor recomputes at most that many steps.
-    Iteration stops when the L1 change falls below ``tol`` or after ``max_iter`` rounds.
+    Rank mass of nodes without outgoing edges is spread evenly over all nodes, and
+    ranks sum to 1.  With that even spread the PageRank vector is the solution of
+    x = (1 - d)/N + d * P^T x (dangling rows of P left empty) scaled to sum 1, so
+    each iteration is one join of the rank vector with the out-normalised edges and
+    one aggregation by destination, with no global sum inside the loop.  Every
+    ``check_every`` iterations the vector is written to the shared checkpoint folder
+    (cutting the plan) and the L1 change against the previous check decides whether
+    to stop.
     """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    nodes = nodes.checkpoint()
+    n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-    nodes = nodes.select("node", F.col("has_out").isNotNull().alias("has_out")).checkpoint()
-    n, dangling_nodes = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
-    rank = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).cache()
-    dangling_mass = dangling_nodes / n
-    for i in range(max_iter):
-        flow = (
-            rank.join(links, rank.node == links.src)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+    # Edges are hashed by source once; each iteration's rank vector leaves its
+    # aggregation hashed by node the same way, so the join needs no exchange.
+    links = (
+        edges.join(out, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src")
+        .checkpoint()
+    )
+    zero = nodes.select("node", F.lit(0.0).alias("inflow"))
+    rank = nodes.select("node", F.lit(1.0 / n).alias("x")).repartition(parts, "node").checkpoint()
+    checked = rank
+    for i in range(1, max_iter + 1):
+        contrib = rank.join(links, rank.node == links.src).select(
+            F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("inflow")
         )
-        base = (1 - damping) / n + damping * dangling_mass / n
-        new = nodes.join(flow, "node", "left").select(
-            "node", "has_out", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
+        rank = (
+            contrib.unionByName(zero)
+            .groupBy("node")
+            .agg(F.sum("inflow").alias("inflow"))
+            .select("node", (F.lit((1 - damping) / n) + damping * F.col("inflow")).alias("x"))
         )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta, dangling_mass = new.join(rank.select("node", F.col("rank").alias("old")), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-        ).first()
-        rank.unpersist()
-        rank = new
-        if delta < tol:
-            break
-    return rank.select(F.col("node").alias("terminal"), "rank")
+        if i % check_every == 0 or i == max_iter:
+            rank = rank.checkpoint()
+            totals = rank.join(checked.withColumnRenamed("x", "old"), "node").agg(
+                F.sum(F.abs(F.col("x") - F.col("old"))).alias("delta"), F.sum("x").alias("total")
+            ).first()
+            checked = rank
+            if totals["delta"] < tol * totals["total"]:
+                break
+    total = rank.agg(F.sum("x")).first()[0]
+    return rank.select(F.col("node").alias("terminal"), (F.col("x") / F.lit(total)).alias("rank"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripstack.functions.geo import haversine
 from tripstack.functions.timecols import whole_minutes
 from tripstack.operators.joins import small_side
+from tripstack.operators.ranking import sequence_within, with_previous
 
 STATION_COLUMNS = ["name", "lat", "lon", "dock_count", "landmark"]
 
@@ -45,11 +46,17 @@ def avg_duration_by_station(trips: DataFrame) -> DataFrame:
 
 
 def station_timeline(trips: DataFrame) -> DataFrame:
-    """Each start station's trips numbered from 1 in (start_date, trip_id) order."""
-    w = Window.partitionBy("start_station").orderBy("start_date", "trip_id")
-    return trips.where(F.col("start_station").isNotNull()).select(
+    """Each start station's trips numbered from 1 in (start_date, trip_id) order.
+
+    Numbered with ``ranking.sequence_within``, so a station holding a large share
+    of all trips is spread over many tasks.
+    """
+    named = trips.where(F.col("start_station").isNotNull()).select(
+        "start_station", "trip_id", "start_date", "end_station", "bike_id", "duration"
+    )
+    return sequence_within(named, "start_station", ["start_date", "trip_id"]).select(
         "start_station",
-        F.row_number().over(w).cast("bigint").alias("seq"),
+        "seq",
         "trip_id",
         "start_date",
         "end_station",
@@ -174,15 +181,19 @@ def bike_distance(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def bike_relocations(trips: DataFrame) -> DataFrame:
-    """Consecutive trips of a bike where it started somewhere other than where it last ended."""
-    w = Window.partitionBy("bike_id").orderBy("start_date", "trip_id")
-    prev = trips.select(
+    """Consecutive trips of a bike where it started somewhere other than where it last ended.
+
+    The previous trip comes from ``ranking.with_previous``, so a bike with a huge
+    number of trips is still split over many tasks.
+    """
+    cols = trips.select("bike_id", "trip_id", "start_date", "start_terminal", "end_terminal", "end_date")
+    prev = with_previous(cols, "bike_id", ["start_date", "trip_id"], ["trip_id", "end_terminal", "end_date"]).select(
         "bike_id",
-        F.lag("trip_id").over(w).alias("prev_trip_id"),
+        "prev_trip_id",
         F.col("trip_id").alias("next_trip_id"),
-        F.lag("end_terminal").over(w).alias("from_terminal"),
+        F.col("prev_end_terminal").alias("from_terminal"),
         F.col("start_terminal").alias("to_terminal"),
-        F.lag("end_date").over(w).alias("prev_end"),
+        F.col("prev_end_date").alias("prev_end"),
         "start_date",
     )
     return prev.where(
