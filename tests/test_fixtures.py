@@ -46,7 +46,7 @@ def test_bike_usage_and_top_bike(trips):
 def test_top_bike_route(trips):
     assert [r["trip_id"] for r in TR.top_bike_route(trips).orderBy("seq").collect()] == [1, 2]
     legacy = TR.top_bike_route(trips, legacy=True).orderBy("seq").collect()
-    assert [r["trip_id"] for r in legacy] == [427748, 429398, 431079, 431801, 432512]
+    assert [r["trip_id"] for r in legacy] == [432512, 431801, 431079, 429398, 427748]
 
 
 def test_minutes_come_from_dates(trips):

@@ -182,6 +182,16 @@ def reconciled_summary(reconciled: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_fares(reconciled: DataFrame) -> DataFrame:
+    """Fares that expired without a ride, with all fare columns (``reconcile`` output)."""
+    return reconciled.where(F.col("status") == "unmatched_fare").select("fare.*")
+
+
+def unmatched_rides(reconciled: DataFrame) -> DataFrame:
+    """Ride starts that expired without a fare, with all ride columns (``reconcile`` output)."""
+    return reconciled.where(F.col("status") == "unmatched_ride").select("ride.*")
+
+
 def unfinished_rides(rides: DataFrame) -> DataFrame:
     """Rides with a start event and no end event: ride_id, event_time, taxi_id, driver_id."""
     starts = ride_starts(rides).dropDuplicates(["ride_id"])

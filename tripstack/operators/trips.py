@@ -13,6 +13,14 @@ from tripstack.operators.ranking import sequence_within, with_previous
 STATION_COLUMNS = ["name", "lat", "lon", "dock_count", "landmark"]
 
 
+def first_rows(df: DataFrame, n: int, order: list) -> DataFrame:
+    """The first ``n`` rows in ``order``; give a total order so the cut is deterministic.
+
+    Planned as a per-task top-n merged in one small final step (TakeOrderedAndProject).
+    """
+    return df.orderBy(*order).limit(n)
+
+
 def dedupe_trips(trips: DataFrame) -> DataFrame:
     """One row per trip_id.  Rows sharing a trip_id are copies, so any one may stay.
 
@@ -108,7 +116,8 @@ def top_bike(trips: DataFrame, legacy: bool = False) -> DataFrame:
 def top_bike_route(trips: DataFrame, limit: int | None = 5, legacy: bool = False) -> DataFrame:
     """The first ``limit`` trips of the top bike in (start_date, trip_id) order, numbered by ``seq``.
 
-    ``limit=None`` gives the whole route.
+    ``limit=None`` gives the whole route.  ``legacy=True`` answers as the original
+    report did: the highest bike id, newest trips first.
     """
     bike = top_bike(trips, legacy).select("bike_id")
     # A one-row result: broadcasting it is bounded by the limit above.
@@ -117,9 +126,10 @@ def top_bike_route(trips: DataFrame, limit: int | None = 5, legacy: bool = False
         "trip_id", "bike_id", "start_date", "start_station", "start_terminal",
         "end_date", "end_station", "end_terminal", "duration",
     ]
+    order = [F.desc("start_date"), F.desc("trip_id")] if legacy else [F.asc("start_date"), F.asc("trip_id")]
     if limit is not None:
-        route = route.orderBy("start_date", "trip_id").limit(limit)
-    w = Window.partitionBy("bike_id").orderBy("start_date", "trip_id")
+        route = first_rows(route, limit, order)
+    w = Window.partitionBy("bike_id").orderBy(*order)
     return route.select(F.row_number().over(w).cast("int").alias("seq"), *cols)
 
 
