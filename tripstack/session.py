@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here is written against: UTC event time, ANSI casts that fail
-# on bad input, and adaptive execution so shuffle partition counts follow the data.
+# on bad input, adaptive execution so shuffle partition counts follow the data, and
+# session windows on streams merged within each input partition before the shuffle
+# (a driver with a third of all events then ships one row per session, not per event).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
