@@ -10,6 +10,7 @@ from tripstack.session import work_path
 from tripstack.sources import posts as P
 from tripstack.sources.languages import parse_language_lines
 from tripstack.sources.reports import write_report_parquet
+from tripstack.sources.text_files import read_language_file, read_post_dump
 from tripstack.tables import read_table
 
 
@@ -106,48 +107,34 @@ def language_report(
     The report write fails if the target exists.  Returns the saved report, sorted.
     """
     out_path = out_path or work_path(spark, "language_report")
-    lines = _lines(spark, data_dir)
+    return _report(_lines(spark, data_dir), read_table(spark, data_dir, "language_lines"), out_path, first, last, k)
+
+
+def language_report_from_files(
+    spark: SparkSession,
+    dump_path: str | list[str],
+    languages_path: str | list[str],
+    out_path: str | None = None,
+    first: int = 2010,
+    last: int = 2020,
+    k: int = 10,
+) -> DataFrame:
+    """``language_report`` over the original files: post dump XML file(s) and the
+    language list CSV file(s)."""
+    out_path = out_path or work_path(spark, "language_report")
+    # Numbering checkpoints its range slices as it is built, so the broken-line count
+    # and the report both read those slices instead of scanning the dump again.
+    lines = read_post_dump(spark, dump_path)
+    return _report(lines, read_language_file(spark, languages_path), out_path, first, last, k)
+
+
+def _report(lines: DataFrame, language_lines: DataFrame, out_path: str, first: int, last: int, k: int) -> DataFrame:
+    spark = lines.sparkSession
     write_report_parquet(
         P.broken_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("broken_lines")),
         f"{out_path}_broken",
     )
     tags = T.post_tags(P.dated_tagged_posts(lines))
-    report = T.language_report(tags, _languages(spark, data_dir), first, last, k)
+    report = T.language_report(tags, parse_language_lines(language_lines), first, last, k)
     write_report_parquet(report, out_path)
     return spark.read.parquet(out_path).orderBy("Year", F.desc("Count"), "Language")
-
-
-def post_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dump file: lines, posts, broken row lines, repeated posts, and questions
-    missing a date or tags.  A repeat is a post whose Id occurs on an earlier line
-    anywhere in the dump."""
-    lines = _lines(spark, data_dir)
-    per_line = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(P.is_broken_row()).alias("broken")
-    )
-    x = P.post_elements(lines, ["Id", "PostTypeId", "CreationDate", "Tags"]).select(
-        "file_name",
-        "line_id",
-        F.col("x._Id").cast("bigint").alias("post_id"),
-        (F.col("x._PostTypeId") == "1").alias("question"),
-        F.col("x._CreationDate").isNull().alias("no_date"),
-        (F.coalesce(F.col("x._Tags"), F.lit("")) == "").alias("no_tags"),
-    )
-    w = Window.partitionBy("post_id").orderBy("line_id")
-    per_post = (
-        x.withColumn("repeat", F.row_number().over(w) > 1)
-        .groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).alias("posts"),
-            F.count_if("repeat").alias("repeats"),
-            F.count_if(F.col("question") & F.col("no_date")).alias("no_date"),
-            F.count_if(F.col("question") & F.col("no_tags")).alias("no_tags"),
-        )
-    )
-    return per_line.join(per_post, "file_name", "left").select(
-        "file_name",
-        "lines",
-        F.coalesce("posts", F.lit(0)).alias("posts"),
-        "broken",
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("repeats", "no_date", "no_tags")],
-    )
