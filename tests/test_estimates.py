@@ -130,3 +130,45 @@ def test_language_report_refuses_existing_target(spark, sf001, scratch):
     posts.language_report(spark, sf001, f"{scratch}/report")
     with pytest.raises(Exception):
         posts.language_report(spark, sf001, f"{scratch}/report")
+
+
+def _rows(table):
+    return sorted(tuple(r) for r in table.read().select("trip_id", "v").collect())
+
+
+def test_keyed_merge_matches_a_dictionary(spark, scratch):
+    import random
+
+    rng = random.Random(7)
+    schema = "trip_id bigint, v string"
+    table = KeyedParquetTable(spark, f"{scratch}/t", "trip_id", buckets=4, max_parts=2)
+    model: dict[int, str] = {}
+    for step in range(6):
+        ids = [rng.randrange(40) for _ in range(rng.randrange(1, 15))]
+        # Repeated ids inside a batch carry the same value: they are copies of one row.
+        batch = [(i, f"{i}-{step}") for i in ids]
+        table.merge(spark.createDataFrame(batch, schema))
+        model.update(dict(batch))
+        assert _rows(table) == sorted(model.items())
+
+
+def test_inserts_leave_stored_folders_alone(spark, scratch):
+    schema = "trip_id bigint, v string"
+    table = KeyedParquetTable(spark, f"{scratch}/t", "trip_id", buckets=4, max_parts=8)
+    table.merge(spark.createDataFrame([(i, "a") for i in range(20)], schema))
+    _, first = table._live()
+    table.merge(spark.createDataFrame([(i, "b") for i in range(20, 40)], schema))
+    _, second = table._live()
+    assert set(first) <= set(second)
+    assert len(second) == len(first) + 4
+
+
+def test_uncommitted_files_are_not_read(spark, scratch):
+    schema = "trip_id bigint, v string"
+    table = KeyedParquetTable(spark, f"{scratch}/t", "trip_id", buckets=4)
+    table.merge(spark.createDataFrame([(1, "a"), (2, "b")], schema))
+    # Files of a merge that stopped before its commit record was written.
+    spark.createDataFrame([(1, "lost")], schema).write.parquet(f"{scratch}/t/bucket=0/write=wfailed")
+    assert _rows(table) == [(1, "a"), (2, "b")]
+    table.merge(spark.createDataFrame([(2, "c")], schema))
+    assert _rows(table) == [(1, "a"), (2, "c")]

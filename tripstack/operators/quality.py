@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,39 +43,107 @@ def merge_by_key(target: DataFrame | None, batch: DataFrame, key: str) -> DataFr
 
 
 class KeyedParquetTable:
-    """A Parquet table keyed by one column, updated by merges.
-
-    Each merge writes a complete new version as partition ``version=N`` of the table
-    folder and readers use the highest version, so a failed merge never leaves a
-    half-written current version and a rerun of a batch yields the same rows.
+    """A Parquet table keyed by one column, updated by merges that rewrite only what
+    they change.
+
+    Rows are spread over ``buckets`` by a hash of the key and stored in folders
+    ``bucket=B/write=W``; a bucket's rows are the union of its live folders.  Commit
+    ``n`` is a small Parquet record ``_commits/version=n`` listing the live
+    (bucket, write) folders, and readers read exactly those, so a merge that fails
+    before its commit record is written changes nothing that readers see.
+
+    A merge inserts new keys as fresh folders, without touching existing files.  Only
+    buckets holding a key that the batch replaces are rewritten, as one new folder
+    without the replaced rows; a bucket that has collected ``max_parts`` folders is
+    rewritten the same way, as compaction.  Every write takes a new write id, so a
+    retried merge never mixes with the files of a failed attempt.  Merging a batch
+    again rewrites its buckets with the same rows, leaving the table unchanged.
+
+    One writer per table at a time.  Choose ``buckets`` so that one bucket is a
+    comfortable amount to rewrite (a few GB): the number is fixed by the first commit.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        self.spark, self.path, self.key = spark, path, key
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64, max_parts: int = 8):
+        self.spark, self.path, self.key = spark, path.rstrip("/"), key
+        self.buckets, self.max_parts = buckets, max_parts
 
-    def _versions(self) -> DataFrame | None:
+    def _commit_versions(self) -> list[int]:
         try:
-            return self.spark.read.parquet(self.path)
-        except Exception as exc:  # the folder does not exist before the first merge
+            files = self.spark.read.parquet(f"{self.path}/_commits").inputFiles()
+        except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
+                return []
             raise
+        return sorted({int(f.split("/version=")[1].split("/")[0]) for f in files})
 
     def current_version(self) -> int:
-        versions = self._versions()
-        if versions is None:
-            return 0
-        return versions.agg(F.max("version")).first()[0] or 0
+        versions = self._commit_versions()
+        return versions[-1] if versions else 0
+
+    def _live(self) -> tuple[int, list[tuple[int, str]]]:
+        """The bucket count and live (bucket, write) folders of the current commit.
+
+        The record has at most ``buckets * max_parts`` rows, so it is read on the driver.
+        """
+        v = self.current_version()
+        if v == 0:
+            return self.buckets, []
+        rows = self.spark.read.parquet(f"{self.path}/_commits/version={v}").collect()
+        return rows[0]["buckets"], [(r["bucket"], r["write"]) for r in rows]
+
+    def _folders(self, live: list[tuple[int, str]]) -> DataFrame:
+        paths = [f"{self.path}/bucket={b}/write={w}" for b, w in live]
+        return self.spark.read.option("basePath", self.path).parquet(*paths)
 
     def read(self) -> DataFrame | None:
-        versions = self._versions()
-        if versions is None:
+        _, live = self._live()
+        if not live:
             return None
-        v = self.current_version()
-        return versions.where(F.col("version") == v).drop("version")
+        return self._folders(live).drop("bucket", "write")
 
     def merge(self, batch: DataFrame) -> int:
-        v = self.current_version()
-        merged = merge_by_key(self.read(), batch, self.key)
-        merged.withColumn("version", F.lit(v + 1)).write.mode("append").partitionBy("version").parquet(self.path)
-        return v + 1
+        """Merge ``batch`` (any number of copies per key; one of them is kept); returns the new version."""
+        buckets, live = self._live()
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int")
+        # Read three times below (keys, buckets, rows); the checkpoint fixes which copy of a
+        # repeated key is kept and keeps the batch's lineage out of the merge.
+        batch = batch.dropDuplicates([self.key]).withColumn("bucket", bucket).checkpoint()
+        batch_buckets = {r[0] for r in batch.select("bucket").distinct().collect()}
+
+        parts: dict[int, int] = {}
+        for b, _ in live:
+            parts[b] = parts.get(b, 0) + 1
+        # Buckets where the batch replaces a stored key: a key-only semi join, restricted
+        # to the folders of the buckets the batch falls into.
+        candidates = [(b, w) for b, w in live if b in batch_buckets]
+        replaced: set[int] = set()
+        if candidates:
+            stored = self._folders(candidates).select(self.key, "bucket")
+            hit = stored.join(batch.select(self.key, "bucket"), [self.key, "bucket"], "left_semi")
+            replaced = {r[0] for r in hit.select("bucket").distinct().collect()}
+        rewrite = replaced | {b for b, n in parts.items() if n >= self.max_parts}
+
+        cols = [c for c in batch.columns if c != "bucket"]
+        rows = batch
+        if rewrite:
+            old = self._folders([(b, w) for b, w in live if b in rewrite]).drop("write")
+            kept = old.join(batch.select(self.key, "bucket"), [self.key, "bucket"], "left_anti")
+            rows = rows.unionByName(kept.select(*cols, "bucket"))
+        write = f"w{uuid.uuid4().hex}"
+        # Rebalanced on the bucket: adaptive execution splits large buckets over several
+        # tasks and packs small ones, so each folder gets a few well-sized files.
+        (
+            rows.withColumn("write", F.lit(write))
+            .hint("rebalance", "bucket")
+            .write.mode("append")
+            .partitionBy("bucket", "write")
+            .parquet(self.path)
+        )
+        written = batch_buckets | rewrite
+        new_live = [(b, w) for b, w in live if b not in rewrite] + [(b, write) for b in sorted(written)]
+        version = self.current_version() + 1
+        record = self.spark.createDataFrame(
+            [(b, w, buckets) for b, w in new_live], "bucket int, write string, buckets int"
+        )
+        record.coalesce(1).write.parquet(f"{self.path}/_commits/version={version}")
+        return version

@@ -138,3 +138,39 @@ def _report(lines: DataFrame, language_lines: DataFrame, out_path: str, first: i
     report = T.language_report(tags, parse_language_lines(language_lines), first, last, k)
     write_report_parquet(report, out_path)
     return spark.read.parquet(out_path).orderBy("Year", F.desc("Count"), "Language")
+
+
+def post_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dump file: lines, posts, broken row lines, repeated posts, and questions
+    missing a date or tags.  A repeat is a post whose Id occurs on an earlier line
+    anywhere in the dump."""
+    lines = _lines(spark, data_dir)
+    per_line = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(P.is_broken_row()).alias("broken")
+    )
+    x = P.post_elements(lines, ["Id", "PostTypeId", "CreationDate", "Tags"]).select(
+        "file_name",
+        "line_id",
+        F.col("x._Id").cast("bigint").alias("post_id"),
+        (F.col("x._PostTypeId") == "1").alias("question"),
+        F.col("x._CreationDate").isNull().alias("no_date"),
+        (F.coalesce(F.col("x._Tags"), F.lit("")) == "").alias("no_tags"),
+    )
+    w = Window.partitionBy("post_id").orderBy("line_id")
+    per_post = (
+        x.withColumn("repeat", F.row_number().over(w) > 1)
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count_if("repeat").alias("repeats"),
+            F.count_if(F.col("question") & F.col("no_date")).alias("no_date"),
+            F.count_if(F.col("question") & F.col("no_tags")).alias("no_tags"),
+        )
+    )
+    return per_line.join(per_post, "file_name", "left").select(
+        "file_name",
+        "lines",
+        F.coalesce("posts", F.lit(0)).alias("posts"),
+        "broken",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("repeats", "no_date", "no_tags")],
+    )
