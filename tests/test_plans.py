@@ -79,3 +79,14 @@ def test_stream_join_is_symmetric_hash_join(spark, scratch):
     fares = R.with_event_time(read_event_stream(spark, f"{scratch}/f", FARES), "1 minute")
     p = plan(R.reconcile(R.withhold_rides(rides), fares))
     assert "StreamingSymmetricHashJoin" in p or "StreamingRelation" in p
+
+
+def test_fare_lag_quantiles_are_partial_before_the_shuffle(spark, sf001):
+    p = plan(taxi.ride_fare_lag(spark, sf001))
+    assert "partial_percentile_approx" in p
+    assert not any(node in p for node in PYTHON_NODES)
+
+
+def test_hourly_profile_counts_are_partial_before_the_shuffle(spark, sf001):
+    p = plan(bikes.station_hourly_profile(spark, sf001))
+    assert "partial_count" in p and "ReadSchema: struct<trip_id:bigint,start_date:timestamp_ntz,start_terminal:bigint>" in p

@@ -224,3 +224,28 @@ def payment_summary(fares: DataFrame) -> DataFrame:
             F.when(F.col("total") != 0, F.col("tips").cast("double") / F.col("total").cast("double")),
         )
     )
+
+
+def fare_lag(starts: DataFrame, fares: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """Per driver, seconds from ride start to fare payment over rides having both.
+
+    Output: driver_id (of the fare), fares, min_lag, median_lag, p90_lag, max_lag and
+    over_tolerance (fares paid more than ``tolerance_seconds`` after the start).  The
+    quantiles are the values at rank ceil(q * fares), from mergeable sketches with a
+    relative rank error of 1/10000, so one busy driver is summarised by many tasks.
+    """
+    s = starts.select("ride_id", F.col("event_time").alias("start_time"))
+    f = fares.select("ride_id", "driver_id", F.col("event_time").alias("paid_time"))
+    lag = (F.unix_micros("paid_time") - F.unix_micros("start_time")).cast("double") / 1e6
+    pairs = s.join(f, "ride_id").select("driver_id", lag.alias("lag"))
+    q = F.percentile_approx("lag", [0.5, 0.9], 10000)
+    return pairs.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("fares"),
+        F.min("lag").alias("min_lag"),
+        q.alias("_q"),
+        F.max("lag").alias("max_lag"),
+        F.count_if(F.col("lag") > tolerance_seconds).alias("over_tolerance"),
+    ).select(
+        "driver_id", "fares", "min_lag", F.col("_q")[0].alias("median_lag"), F.col("_q")[1].alias("p90_lag"),
+        "max_lag", "over_tolerance",
+    )

@@ -311,3 +311,19 @@ def duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
         .select("start_terminal", "trips", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def hourly_profile(trips: DataFrame) -> DataFrame:
+    """Departures per start terminal, ISO weekday (1 = Monday) and hour of day, with each
+    cell's share of the terminal's departures: the demand profile for rebalancing bikes.
+
+    The counts are partial aggregates before the shuffle, so a busy terminal adds at
+    most 168 rows per task; the share runs over a terminal's 168 cells at most.
+    """
+    cells = trips.groupBy(
+        "start_terminal",
+        (F.weekday("start_date") + 1).alias("weekday"),
+        F.hour("start_date").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    total = F.sum("trips").over(Window.partitionBy("start_terminal"))
+    return cells.select("start_terminal", "weekday", "hour", "trips", (F.col("trips") / total).alias("share"))

@@ -259,3 +259,9 @@ def trip_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None
         f"{out_dir}/metrics",
     )
     return pred.select("trip_id", "predicted_seconds")
+
+
+def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per start terminal by ISO weekday and hour, with each cell's share of
+    the terminal's departures."""
+    return T.hourly_profile(_unique_trips(spark, data_dir).select("start_terminal", "start_date"))
