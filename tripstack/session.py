@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 # on bad input, adaptive execution so shuffle partition counts follow the data, and
 # session windows on streams merged within each input partition before the shuffle
 # (a driver with a third of all events then ships one row per session, not per event).
+# Stream state (join buffers, dedupe keys, open windows and sessions) lives in RocksDB
+# off the JVM heap, and each micro-batch checkpoints only its changes.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -17,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
