@@ -5,36 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstack.operators.joins import small_side
+
 
 def late_events(events: DataFrame, stream: str, threshold_seconds: int = 60) -> DataFrame:
     """Events arriving more than ``threshold_seconds`` behind the newest event time seen
-    before them, in the row order of ``events`` (its arrival order).
+    before them, in arrival order.
+
+    ``events`` is a Parquet table read straight from storage whose rows are stored in
+    arrival order: files in path order, rows in file order.  That position is taken
+    from the file metadata (path and row index), so it does not depend on how the scan
+    is split or scheduled.
 
-    The running maximum is computed without funnelling rows into one task: rows keep
-    their scan partition as a chunk of arrival order, each chunk computes its own
+    The running maximum is computed without funnelling rows into one task: each scan
+    split of a file is a chunk of consecutive arrivals, each chunk computes its own
     running maximum, and the maxima of all earlier chunks (one row per chunk) are
     carried in through a small prefix table.
-    Output: stream, ride_id, event_time, newest_before, behind_seconds, arrival.
+    Output: stream, ride_id, event_time, newest_before, behind_seconds, file, row_index.
     """
     pos = events.select(
         "ride_id",
         "event_time",
-        F.spark_partition_id().alias("chunk"),
-        F.monotonically_increasing_id().alias("arrival"),
-    ).checkpoint()
-    in_chunk = Window.partitionBy("chunk").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.row_index").alias("row_index"),
+    )
+    in_chunk = Window.partitionBy("file", "block").orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
     local = pos.withColumn("local_max", F.max("event_time").over(in_chunk))
-    chunk_max = pos.groupBy("chunk").agg(F.max("event_time").alias("chunk_max"))
-    # One row per scan partition: bounded by the partition count, not by the data.
-    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = F.broadcast(chunk_max.select("chunk", F.max("chunk_max").over(earlier).alias("prior_max")))
+    chunk_max = pos.groupBy("file", "block").agg(F.max("event_time").alias("chunk_max"))
+    # One row per scan split: a few per GB of input, so one task orders them all.
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = small_side(chunk_max.select("file", "block", F.max("chunk_max").over(earlier).alias("prior_max")))
     newest = F.greatest(F.col("local_max"), F.col("prior_max"))
     behind = (F.unix_micros(newest) - F.unix_micros("event_time")) / 1e6
     return (
-        local.join(prefix, "chunk")
+        local.join(prefix, ["file", "block"])
         .select(
             F.lit(stream).alias("stream"), "ride_id", "event_time", newest.alias("newest_before"),
-            behind.alias("behind_seconds"), "arrival",
+            behind.alias("behind_seconds"), "file", "row_index",
         )
         .where(F.col("behind_seconds") > threshold_seconds)
     )
