@@ -1,5 +1,7 @@
 """Jobs whose output is not fixed by SQL, checked against brute-force versions."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -204,3 +206,13 @@ def test_late_events_follow_file_and_row_order(spark, scratch):
     prior = np.maximum.accumulate(np.concatenate([[-np.inf], secs[:-1]]))
     want = sorted(i for (i, _), late in zip(expected_rows, prior - secs > 60) if late)
     assert want and sorted(r[0] for r in got) == want
+
+
+def test_merge_after_a_stopped_commit_record(spark, scratch):
+    schema = "trip_id bigint, v string"
+    table = KeyedParquetTable(spark, f"{scratch}/t", "trip_id", buckets=4)
+    table.merge(spark.createDataFrame([(1, "a")], schema))
+    # The folder a record write leaves behind when it stops before its file is in place.
+    os.makedirs(f"{scratch}/t/_commits/version=2/attempt=wstopped/_temporary")
+    assert table.merge(spark.createDataFrame([(2, "b")], schema)) == 2
+    assert _rows(table) == [(1, "a"), (2, "b")]

@@ -145,5 +145,7 @@ class KeyedParquetTable:
         record = self.spark.createDataFrame(
             [(b, w, buckets) for b, w in new_live], "bucket int, write string, buckets int"
         )
-        record.coalesce(1).write.parquet(f"{self.path}/_commits/version={version}")
+        # One file per record, in a folder of its own: a record write that stopped
+        # part way leaves no file there, and a retry never meets an existing path.
+        record.coalesce(1).write.parquet(f"{self.path}/_commits/version={version}/attempt={write}")
         return version
