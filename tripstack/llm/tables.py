@@ -26,18 +26,18 @@ def components(links: DataFrame) -> DataFrame:
     smallest node.  Each round is a few aggregations by node, in which map-side minima
     spare the node that a third of all links may touch.
     """
+    state = lambda df: df.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = state(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.union(low.where("m < a").select("a", F.col("m").alias("b"))).where("a <> b").distinct()
-        large = saved(large, "large-star")
+        large = large.union(low.where("m < a")).where("a <> b").distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        after = saved(small.union(low.select("a", F.col("m").alias("b"))).distinct(), "small-star")
-        # Done when every node has one link and no node linked to is linked further.
-        tops = after.select(F.col("b").alias("a")).distinct()
-        if after.groupBy("a").count().where("count > 1").isEmpty() and after.join(tops, "a", "left_semi").isEmpty():
-            return after.select(F.col("a").alias("node"), F.col("b").alias("component")).union(tops.select("a", "a"))
-        edges = after
+        edges = saved(small.union(low).distinct(), "star")
+        after = state(edges)
+        if after == before:  # all stars: a further round changes nothing
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+        before = after
