@@ -6,9 +6,11 @@ import os
 import pytest
 
 from tests.fixtures import fare_rows, fares_df, ride_rows, rides_df
+from tripstack.functions.geo import haversine
 from tripstack.operators import rides as R
 from tripstack.schemas import FARES, RIDES
 from tripstack.streaming import jobs as J
+from tripstack.streaming.runner import LateRowsError
 
 SENTINEL_TIME = "09:00"
 
@@ -116,15 +118,31 @@ def test_archive_resumes_without_loss_or_repeats(spark, scratch):
     assert collect(out, "ride_id") == [(1,), (2,), (3,), (3,), (4,), (5,)]
 
 
-def test_late_row_within_delay_counts_and_beyond_is_dropped(spark, scratch):
+def test_late_row_within_delay_counts_and_beyond_fails(spark, scratch):
     src = Folder(spark, f"{scratch}/fares", FARES)
-    src.deliver(fare_rows([(1, 1, "05:00", 1)]))
-    src.deliver(fare_rows([(2, 1, "05:30", 1)]))  # moves the watermark to 04:30
-    src.deliver(fare_rows([(3, 2, "04:40", 2), (4, 3, "01:00", 3)]))  # 04:40 is in time, 01:00 too late
+    src.deliver(fare_rows([(1, 1, "03:00", 2), (2, 2, "05:00", 2)]))
+    src.deliver(fare_rows([(3, 2, "04:40", 2)]))  # in time
     src.deliver(fare_rows([(-1, -1, SENTINEL_TIME, 0)]))
-    tips = J.hourly_driver_tips(spark, src.path, f"{scratch}/t", max_delay="1 hour")
-    got = [(d, float(t)) for d, t in collect(tips.where("driver_id > 0"), "driver_id", "tips")]
-    assert got == [(1, 2.0), (2, 2.0)]
+    tips = J.hourly_driver_tips(spark, src.path, f"{scratch}/t", max_delay="1 hour", max_files_per_trigger=1)
+    assert len(collect(tips.where("driver_id > 0"), "driver_id")) == 3
+    src.deliver(fare_rows([(4, 3, "01:00", 3)]))  # too late
+    with pytest.raises(LateRowsError, match="1 rows"):
+        J.hourly_driver_tips(spark, src.path, f"{scratch}/t", max_delay="1 hour", max_files_per_trigger=1)
+
+
+def test_jobs_without_a_delay_count_rows_of_any_age(spark, scratch):
+    src = Folder(spark, f"{scratch}/rides", RIDES)
+    place = (-73.9, 40.7, -73.9, 40.7)
+    src.deliver(ride_rows([(1, True, "08:00", *place)]))
+    src.deliver(ride_rows([(2, True, "00:01", *place), (1, True, "08:00", *place)]))
+    out = J.dedupe_ride_events(spark, src.path, f"{scratch}/d", max_files_per_trigger=1)
+    assert collect(out, "ride_id") == [(1,), (2,)]
+
+
+def test_unknown_places_have_no_distance(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, None, 4.0), (0.0, 0.0, 0.0, 180.0)], "a double, b double, c double, d double")
+    far = [r[0] for r in rows.select(haversine("a", "b", "c", "d")).collect()]
+    assert far[0] is None and far[1] == pytest.approx(20015.1, abs=0.1)
 
 
 def test_dedupe_and_durations(spark, scratch):

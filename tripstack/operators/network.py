@@ -66,5 +66,7 @@ def pagerank(
             checked = rank
             if totals["delta"] < tol * totals["total"]:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations; allow more, or a larger tol")
     total = rank.agg(F.sum("x")).first()[0]
     return rank.select(F.col("node").alias("terminal"), (F.col("x") / F.lit(total)).alias("rank"))

@@ -1,8 +1,8 @@
 """Taxi ride and fare operators.  Each accepts a batch or a streaming DataFrame.
 
 On streams, ``event_time`` carries a watermark ``max_delay`` behind the newest event
-seen: rows later than that are dropped by stateful steps, and windows, joins and
-deduplication state are released once the watermark passes them.
+seen: windows, joins and deduplication state are released once the watermark passes
+them, so later rows can't be counted any more and make the job fail.
 """
 
 from __future__ import annotations
@@ -14,11 +14,7 @@ from tripstack.functions.geo import CITY_BOX, Box
 from tripstack.functions.money import cents
 from tripstack.functions.timecols import epoch_millis
 
-# How far behind the newest event a late event may arrive and still count.
-MAX_DELAY = "6 hours"
-
-
-def with_event_time(events: DataFrame, delay: str = MAX_DELAY, column: str = "event_time") -> DataFrame:
+def with_event_time(events: DataFrame, delay: str, column: str = "event_time") -> DataFrame:
     """Declare ``column`` as event time with ``delay`` of tolerated disorder (no-op on batch input)."""
     return events.withWatermark(column, delay) if events.isStreaming else events
 
@@ -27,7 +23,7 @@ def drop_repeats(events: DataFrame, keys: list[str]) -> DataFrame:
     """Drop exact repeats of an event, keyed by ``keys`` plus its event time.
 
     With event time in the key, stream state for a key is released once the
-    watermark passes it.
+    watermark, if the stream has one, passes it.
     """
     return events.dropDuplicates([*keys, "event_time"])
 
@@ -202,7 +198,7 @@ def unfinished_rides(rides: DataFrame) -> DataFrame:
 def daily_earnings(fares: DataFrame) -> DataFrame:
     """Per driver and UTC day: fares, total and tips (cents-exact)."""
     zero = F.lit(0).cast("decimal(22,2)")
-    return fares.groupBy("driver_id", F.to_date("event_time").alias("day")).agg(
+    return fares.groupBy("driver_id", F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int")).alias("day")).agg(
         F.count(F.lit(1)).alias("fares"),
         F.coalesce(F.sum(cents("total_fare")), zero).alias("total"),
         F.coalesce(F.sum(cents("tip")), zero).alias("tips"),

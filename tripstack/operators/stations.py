@@ -7,26 +7,15 @@ from pyspark.sql import functions as F
 
 from tripstack.functions.geo import EARTH_RADIUS_MILES, haversine, planar_degrees
 
-# The pair table is quadratic in the station count, so it is refused past this many stations.
-MAX_STATIONS = 20_000
-
-
-def _checked(stations: DataFrame, max_stations: int) -> DataFrame:
-    n = stations.count()
-    if n > max_stations:
-        raise ValueError(f"{n} stations exceed the pair limit of {max_stations}")
-    return F.broadcast(stations)
-
-
-def station_pairs(stations: DataFrame, max_stations: int = MAX_STATIONS) -> DataFrame:
+def station_pairs(stations: DataFrame) -> DataFrame:
     """Every ordered pair of stations, self-pairs included: id_a, lat_a, lon_a, id_b, lat_b, lon_b.
 
-    The output is n squared rows by definition; the station count is checked first
-    and one side is broadcast, so no shuffle is involved.
+    The output is n squared rows by definition.  The planner broadcasts one side if it is
+    small enough and pairs partitions otherwise.
     """
     pts = stations.select("station_id", "lat", "lon")
     a = pts.select(F.col("station_id").alias("id_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
-    b = _checked(pts, max_stations).select(
+    b = pts.select(
         F.col("station_id").alias("id_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b")
     )
     return a.crossJoin(b)

@@ -40,7 +40,7 @@ def post_elements(lines: DataFrame, attributes: list[str] | None = None) -> Data
 
     Naming only the attributes a job needs keeps the parsed struct small.
     """
-    return lines.where(is_complete_row()).withColumn("x", F.from_xml("line", element_schema(attributes)))
+    return lines.where(is_complete_row()).withColumn("x", F.from_xml("line", element_schema(attributes), {"ignoreSurroundingSpaces": "false"}))
 
 
 def first_by_id(posts: DataFrame, order: str = "line_id") -> DataFrame:

@@ -1,6 +1,11 @@
 """The stream jobs.  Each takes source folder(s) and an output folder and returns its
-result table as read back from the sink.  ``max_delay`` bounds how late an event may
-arrive behind the newest one and still count (see ``operators.rides``)."""
+result table as read back from the sink.
+
+``max_delay`` bounds how far an event may lie behind the newest one read before it.  It
+has no default, since only the feed's owner knows it; a job fails if a later row comes.
+Jobs without it keep their state for good and count rows however late they are.  Further
+arguments choose how the source is read: ``fmt``, and ``max_files_per_trigger`` to bound a
+micro-batch (see ``runner.read_event_stream``)."""
 
 from __future__ import annotations
 
@@ -20,89 +25,89 @@ def _run(stream: DataFrame, out_dir: str, **kw) -> DataFrame:
     return stream.sparkSession.read.parquet(sink)
 
 
-def _rides(spark: SparkSession, src: str, delay: str) -> DataFrame:
-    return R.with_event_time(read_event_stream(spark, src, RIDES), delay)
+def _rides(spark: SparkSession, src: str, delay: str, **source) -> DataFrame:
+    return R.with_event_time(read_event_stream(spark, src, RIDES, **source), delay)
 
 
-def _fares(spark: SparkSession, src: str, delay: str) -> DataFrame:
-    return R.with_event_time(read_event_stream(spark, src, FARES), delay)
+def _fares(spark: SparkSession, src: str, delay: str, **source) -> DataFrame:
+    return R.with_event_time(read_event_stream(spark, src, FARES, **source), delay)
 
 
-def archive_stream(spark: SparkSession, src: str, out_dir: str, schema) -> DataFrame:
+def archive_stream(spark: SparkSession, src: str, out_dir: str, schema, **source) -> DataFrame:
     """Land every arriving event row in a Parquet table, exactly once."""
-    return _run(read_event_stream(spark, src, schema), out_dir)
+    return _run(read_event_stream(spark, src, schema, **source), out_dir)
 
 
-def archive_ride_stream(spark: SparkSession, rides_src: str, out_dir: str) -> DataFrame:
-    return archive_stream(spark, rides_src, out_dir, RIDES)
+def archive_ride_stream(spark: SparkSession, rides_src: str, out_dir: str, **source) -> DataFrame:
+    return archive_stream(spark, rides_src, out_dir, RIDES, **source)
 
 
-def archive_fare_stream(spark: SparkSession, fares_src: str, out_dir: str) -> DataFrame:
-    return archive_stream(spark, fares_src, out_dir, FARES)
+def archive_fare_stream(spark: SparkSession, fares_src: str, out_dir: str, **source) -> DataFrame:
+    return archive_stream(spark, fares_src, out_dir, FARES, **source)
 
 
-def ride_cleansing(spark: SparkSession, rides_src: str, out_dir: str, box: Box = CITY_BOX) -> DataFrame:
+def ride_cleansing(spark: SparkSession, rides_src: str, out_dir: str, box: Box = CITY_BOX, **source) -> DataFrame:
     """Ride events starting and ending inside the city box."""
-    return _run(R.cleanse_rides(read_event_stream(spark, rides_src, RIDES), box), out_dir)
+    return _run(R.cleanse_rides(read_event_stream(spark, rides_src, RIDES, **source), box), out_dir)
 
 
-def ride_start_events(spark: SparkSession, rides_src: str, out_dir: str) -> DataFrame:
+def ride_start_events(spark: SparkSession, rides_src: str, out_dir: str, **source) -> DataFrame:
     """Start events only."""
-    return _run(R.ride_starts(read_event_stream(spark, rides_src, RIDES)), out_dir)
+    return _run(R.ride_starts(read_event_stream(spark, rides_src, RIDES, **source)), out_dir)
 
 
-def withheld_ride_starts(spark: SparkSession, rides_src: str, out_dir: str, modulus: int = 1000) -> DataFrame:
+def withheld_ride_starts(spark: SparkSession, rides_src: str, out_dir: str, modulus: int = 1000, **source) -> DataFrame:
     """Start events, with rides whose id is a multiple of ``modulus`` withheld."""
-    return _run(R.withhold_rides(read_event_stream(spark, rides_src, RIDES), modulus), out_dir)
+    return _run(R.withhold_rides(read_event_stream(spark, rides_src, RIDES, **source), modulus), out_dir)
 
 
-def dedupe_ride_events(spark: SparkSession, rides_src: str, out_dir: str, max_delay: str = R.MAX_DELAY) -> DataFrame:
-    """One row per (ride_id, is_start): the first arrival; repeats up to ``max_delay`` later are dropped."""
-    rides = _rides(spark, rides_src, max_delay)
-    return _run(rides.dropDuplicatesWithinWatermark(["ride_id", "is_start"]), out_dir)
+def dedupe_ride_events(spark: SparkSession, rides_src: str, out_dir: str, **source) -> DataFrame:
+    """One row per (ride_id, is_start): the first arrival; all repeats are dropped."""
+    return _run(read_event_stream(spark, rides_src, RIDES, **source).dropDuplicates(["ride_id", "is_start"]), out_dir)
 
 
-def hourly_driver_tips(spark: SparkSession, fares_src: str, out_dir: str, max_delay: str = R.MAX_DELAY) -> DataFrame:
+def hourly_driver_tips(spark: SparkSession, fares_src: str, out_dir: str, max_delay: str, **source) -> DataFrame:
     """Tip sums per driver per event-time hour, each hour emitted once it is closed."""
-    fares = R.drop_repeats(_fares(spark, fares_src, max_delay), ["ride_id"])
+    fares = R.drop_repeats(_fares(spark, fares_src, max_delay, **source), ["ride_id"])
     return _run(R.hourly_tips(fares), out_dir)
 
 
-def hourly_top_tipper(spark: SparkSession, fares_src: str, out_dir: str, max_delay: str = R.MAX_DELAY) -> DataFrame:
+def hourly_top_tipper(spark: SparkSession, fares_src: str, out_dir: str, max_delay: str, **source) -> DataFrame:
     """The top-tipped driver of each event-time hour, emitted once the hour is closed."""
-    fares = R.drop_repeats(_fares(spark, fares_src, max_delay), ["ride_id"])
+    fares = R.drop_repeats(_fares(spark, fares_src, max_delay, **source), ["ride_id"])
     return _run(R.hourly_top_tipper(fares), out_dir)
 
 
 def rides_per_hour(
-    spark: SparkSession, rides_src: str, out_dir: str, max_delay: str = R.MAX_DELAY, box: Box = CITY_BOX
+    spark: SparkSession, rides_src: str, out_dir: str, max_delay: str, box: Box = CITY_BOX,
+    **source,
 ) -> DataFrame:
     """Start events inside the city per event-time hour, emitted once the hour is closed."""
-    rides = R.drop_repeats(_rides(spark, rides_src, max_delay), ["ride_id", "is_start"])
+    rides = R.drop_repeats(_rides(spark, rides_src, max_delay, **source), ["ride_id", "is_start"])
     return _run(R.rides_per_hour(rides, box), out_dir)
 
 
-def approx_drivers_per_hour(spark: SparkSession, fares_src: str, out_dir: str, max_delay: str = R.MAX_DELAY) -> DataFrame:
+def approx_drivers_per_hour(spark: SparkSession, fares_src: str, out_dir: str, max_delay: str, **source) -> DataFrame:
     """Estimated distinct drivers paid per event-time hour."""
-    return _run(R.drivers_per_hour(_fares(spark, fares_src, max_delay)), out_dir)
+    return _run(R.drivers_per_hour(_fares(spark, fares_src, max_delay, **source)), out_dir)
 
 
-def driver_shifts(spark: SparkSession, rides_src: str, out_dir: str, max_delay: str = R.MAX_DELAY, gap: str = "30 minutes") -> DataFrame:
+def driver_shifts(spark: SparkSession, rides_src: str, out_dir: str, max_delay: str, gap: str = "30 minutes", **source) -> DataFrame:
     """Shifts per driver: runs of start events with no gap longer than ``gap``."""
-    starts = R.ride_starts(R.drop_repeats(_rides(spark, rides_src, max_delay), ["ride_id", "is_start"]))
+    starts = R.ride_starts(R.drop_repeats(_rides(spark, rides_src, max_delay, **source), ["ride_id", "is_start"]))
     return _run(R.driver_shifts(starts, gap), out_dir)
 
 
-def ride_durations(spark: SparkSession, rides_src: str, out_dir: str, max_delay: str = R.MAX_DELAY) -> DataFrame:
+def ride_durations(spark: SparkSession, rides_src: str, out_dir: str, **source) -> DataFrame:
     """Seconds between the start and end event of every ride having both."""
-    rides = R.drop_repeats(_rides(spark, rides_src, max_delay), ["ride_id", "is_start"])
+    rides = R.drop_repeats(read_event_stream(spark, rides_src, RIDES, **source), ["ride_id", "is_start"])
     return _run(R.ride_durations(R.ride_starts(rides), rides.where(~F.col("is_start"))), out_dir)
 
 
-def rides_with_fares(spark: SparkSession, rides_src: str, fares_src: str, out_dir: str, max_delay: str = R.MAX_DELAY) -> DataFrame:
+def rides_with_fares(spark: SparkSession, rides_src: str, fares_src: str, out_dir: str, **source) -> DataFrame:
     """Ride starts paired with their fares, with no time limit between the two."""
-    starts = R.ride_starts(R.drop_repeats(_rides(spark, rides_src, max_delay), ["ride_id", "is_start"]))
-    fares = R.drop_repeats(_fares(spark, fares_src, max_delay), ["ride_id"])
+    starts = R.ride_starts(R.drop_repeats(read_event_stream(spark, rides_src, RIDES, **source), ["ride_id", "is_start"]))
+    fares = R.drop_repeats(read_event_stream(spark, fares_src, FARES, **source), ["ride_id"])
     return _run(R.rides_with_fares(starts, fares), out_dir)
 
 
@@ -111,25 +116,26 @@ def reconcile_rides_fares(
     rides_src: str,
     fares_src: str,
     out_dir: str,
-    max_delay: str = R.MAX_DELAY,
+    max_delay: str,
     tolerance: str = "60 seconds",
     modulus: int = 1000,
+    **source,
 ) -> DataFrame:
     """Match ride starts with fares within ``tolerance``; the sink is partitioned by status,
     so matched pairs, unmatched rides and unmatched fares are separate outputs."""
-    starts = R.withhold_rides(R.drop_repeats(_rides(spark, rides_src, max_delay), ["ride_id", "is_start"]), modulus)
-    fares = R.drop_repeats(_fares(spark, fares_src, max_delay), ["ride_id"])
+    starts = R.withhold_rides(R.drop_repeats(_rides(spark, rides_src, max_delay, **source), ["ride_id", "is_start"]), modulus)
+    fares = R.drop_repeats(_fares(spark, fares_src, max_delay, **source), ["ride_id"])
     return _run(R.reconcile(starts, fares, tolerance), out_dir, partition_by=["status"])
 
 
-def stream_tag_counts(spark: SparkSession, lines_src: str, out_dir: str) -> DataFrame:
+def stream_tag_counts(spark: SparkSession, lines_src: str, out_dir: str, **source) -> DataFrame:
     """Tag counts per year kept current as dump lines arrive.
 
     A post Id is counted once even when a repeat arrives in a later batch (the seen
     ids live in the stream's state).  After each batch the full count table is
     written as ``counts/batch=<id>``; a replayed batch rewrites its own folder.
     """
-    lines = read_event_stream(spark, lines_src, POST_LINES)
+    lines = read_event_stream(spark, lines_src, POST_LINES, **source)
     posts = (
         P.post_elements(lines, ["Id", "CreationDate", "Tags"])
         .select(

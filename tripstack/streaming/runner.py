@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+class LateRowsError(RuntimeError):
+    """Rows came too late to be counted."""
+
+
 def read_event_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = 1, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """A stream over the files arriving in folder ``path`` (oldest first)."""
+    """A stream over the files arriving in folder ``path`` (oldest first).
+
+    Without ``max_files_per_trigger`` a micro-batch takes all files that have arrived, so that
+    the whole cluster works on them at once.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -32,6 +40,9 @@ def run_to_sink(
         writer = writer.partitionBy(*partition_by)
     query = writer.trigger(availableNow=True).start(sink)
     query.awaitTermination()
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late:
+        raise LateRowsError(f"{late} rows came later than the watermark allows; run the job anew with a larger max_delay")
     return sink
 
 
