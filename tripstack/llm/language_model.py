@@ -22,7 +22,7 @@ from tripstack.llm.text import Words, as_long, blocks
 
 DEPTH = 5
 END = b"\n"
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 4_000_000
 BUCKET_WORDS = 1_000_000
 END_WORD = np.uint64(0x5BD1E995)
 _SLOT_BITS = 22

@@ -58,7 +58,8 @@ def ftrl(rows: list[np.ndarray], labels: list[int], rate: float, l1: float, l2:
 def _train(rate: float, l1: float, l2: float, epochs: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("order")
-        rows = list(_features(Words(table.column("text").combine_chunks(), lower=True, plain=True)))
+        held = blocks(table.combine_chunks().to_batches())
+        rows = [x.astype(np.int32) for batch in held for x in _features(Words(batch.column("text"), lower=True, plain=True))]
         w = ftrl(rows, table.column("label").to_pylist(), rate, l1, l2, epochs)
         at = np.flatnonzero(w)
         return pa.table({"place": at, "w": w[at]})
