@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +84,8 @@ def _nodes(gram: np.ndarray, times: np.ndarray, depth: int) -> tuple[np.ndarray,
 def _subtree(table: pa.Table) -> pa.Table:
     """Weights all trees below one last byte.
 
-    ``p``: the chance of a one at a node, from the mixture of depth 1 to its own, for contexts
-    that aren't known any deeper.
+    ``odds``: the logarithmic odds of a one at a node, from the mixture of depth 1 to its own, for
+    contexts that aren't known any deeper.
     """
     gram, times = table.column("gram").to_numpy().view(np.uint64), table.column("times").to_numpy()
     levels = [_nodes(gram, times, d) for d in range(1, DEPTH + 1)]
@@ -103,56 +104,69 @@ def _subtree(table: pa.Table) -> pa.Table:
         above = up[d - 1] if d else np.zeros(len(key), dtype=np.int64)
         mixed = mixed[above] + rest[above] * own[d] * (n1 + 0.5) / (n0 + n1 + 1)
         rest = rest[above] * (1 - own[d])
-        out.append((key | np.uint64(d + 1 << 56), mixed + rest / 2))
+        one = mixed + rest / 2
+        out.append((key | np.uint64(d + 1 << 56), np.log(one / (1 - one)).astype(np.float32)))
     key, n0, n1 = levels[0]
     top = np.stack([(key & np.uint64(255)).astype(np.float64), n0, n1, weighted[0]])
-    return pa.table({"key": [np.concatenate([x for x, _ in out]).tobytes()], "p": [np.concatenate([x for _, x in out]).tobytes()], "top": [top.tobytes()]})
+    return pa.table({"key": [np.concatenate([x for x, _ in out]).tobytes()], "odds": [np.concatenate([x for _, x in out]).tobytes()], "top": [top.tobytes()]})
 
 
 class Model:
-    """A trained model: the chance of a one at every known node."""
+    """A trained model: the logarithmic odds of a one at every known node, in ascending order of nodes."""
 
-    def __init__(self, key: np.ndarray, p: np.ndarray):
+    def __init__(self, key: np.ndarray, odds: np.ndarray):
         order = np.argsort(key)
-        self.key, self.p = key[order], p[order]
+        self.key, self.odds = key[order], odds[order].astype(np.float16)
+
+    def __getstate__(self) -> tuple[bytes, bytes]:
+        # Neighbouring nodes differ little, so their differences take a fifth of the space.
+        return zstandard.compress(np.diff(self.key, prepend=np.uint64(0)).tobytes()), self.odds.tobytes()
+
+    def __setstate__(self, state: tuple[bytes, bytes]) -> None:
+        self.key = np.cumsum(np.frombuffer(zstandard.decompress(state[0]), dtype=np.uint64), dtype=np.uint64)
+        self.odds = np.frombuffer(state[1], dtype=np.float16)
+
+    def sequences(self) -> np.ndarray:
+        """The byte sequences of full length that it has seen, and those that differ in their last bit."""
+        deep = self.key[np.searchsorted(self.key, np.uint64(DEPTH << 56)) :] & np.uint64((1 << 56) - 1)
+        leaf = deep[deep & np.uint64(128) > 0]
+        first = leaf & ~np.uint64(255) | (leaf & np.uint64(127)) << np.uint64(1)
+        return np.concatenate([first, first | np.uint64(1)])
 
     def log10(self, gram: np.ndarray) -> np.ndarray:
         """Logarithm of each sequence's last byte's probability after the bytes before it."""
         out, byte = np.zeros(len(gram)), gram & np.uint64(255)
         for bit in range(8):
             node = np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
-            p, left = np.full(len(gram), 0.5), np.arange(len(gram))
+            odds, left = np.zeros(len(gram)), np.arange(len(gram))
             for d in range(DEPTH, -1, -1):
                 key = (gram[left] >> np.uint64(8) & np.uint64((1 << 8 * d) - 1)) << np.uint64(8) | node[left] | np.uint64(d << 56)
                 at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
                 hit = self.key[at] == key
-                p[left[hit]] = self.p[at[hit]]
+                odds[left[hit]] = self.odds[at[hit]]
                 left = left[~hit]
             one = byte >> np.uint64(7 - bit) & np.uint64(1)
-            out += np.log10(np.where(one > 0, p, 1 - p))
-        return out
+            out -= np.logaddexp(0, np.where(one > 0, -odds, odds))
+        return out / np.log(10)
 
 
-def train(texts: DataFrame) -> tuple[Model, np.ndarray]:
-    """The model of all texts in the column ``text`` (binary), and the byte sequences it has seen."""
+def train(texts: DataFrame) -> Model:
+    """The model of all texts in the column ``text`` (binary)."""
     grams = texts.select("text").mapInArrow(_grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
     last = F.shiftright("gram", 8).bitwiseAND(255).alias("last")
-    parts = grams.select(last, "gram", "times").groupBy("last").applyInArrow(_subtree, "key binary, p binary, top binary").collect()
-    join = lambda name: np.frombuffer(b"".join(r[name] for r in parts), dtype=np.uint64 if name == "key" else np.float64)
-    key, p = join("key"), join("p")
+    parts = grams.select(last, "gram", "times").groupBy("last").applyInArrow(_subtree, "key binary, odds binary, top binary").collect()
+    join = lambda name: np.frombuffer(b"".join(r[name] for r in parts), dtype=np.uint64 if name == "key" else np.float32)
+    key, odds = join("key"), join("odds")
     node, n0, n1, below = np.concatenate([np.frombuffer(r["top"]).reshape(4, -1) for r in parts], axis=1) if parts else np.empty((4, 0))
     n0, n1, below = (np.bincount(node.astype(np.int64), x, 256) for x in (n0, n1, below))
     alone = _block_probability(n0, n1)
     own = np.exp(alone - np.logaddexp(alone, below))
     top = own * (n1 + 0.5) / (n0 + n1 + 1)
     at = (key & np.uint64(255)).astype(np.int64)
-    roots = np.arange(1, 256)
-    model = Model(np.concatenate([key, roots.astype(np.uint64)]), np.concatenate([top[at] + (1 - own[at]) * p, (top + (1 - own) / 2)[1:]]))
-    # Each full context's last decisions name its bytes.
-    deep = model.key[model.key >> np.uint64(56) == DEPTH] & np.uint64((1 << 56) - 1)
-    leaf = deep[deep & np.uint64(128) > 0]
-    context, seven = leaf & ~np.uint64(255), (leaf & np.uint64(127)) << np.uint64(1)
-    return model, np.concatenate([context | seven, context | seven | np.uint64(1)])
+    chance = lambda own_share, rest, z: own_share[at] + rest[at] / (1 + np.exp(z))
+    one, zero = chance(top, 1 - own, -odds), chance(own - top, 1 - own, odds)
+    root = np.log((top + (1 - own) / 2) / (own - top + (1 - own) / 2))
+    return Model(np.concatenate([key, np.arange(1, 256, dtype=np.uint64)]), np.concatenate([np.log(one / zero), root[1:]]))
 
 
 def _slot(gram: np.ndarray) -> np.ndarray:
@@ -189,7 +203,8 @@ def _counted(table: pa.Table) -> pa.Table:
 
 def _scored(shared) -> Callable:
     def run(table: pa.Table, counts: pa.Table) -> pa.Table:
-        model, seen, value = shared.value
+        model, value = shared.value
+        seen = model.sequences()
         texts = table.column("text").combine_chunks()
         join = lambda name, kind: np.frombuffer(b"".join(counts.column(name).to_pylist()), dtype=kind)
         word, times = join("word", np.uint64), join("times", np.int64)
@@ -225,8 +240,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     plus one), score (log10 probability under the byte model) and bits_per_byte.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, seen = train(docs.where("not held_out"))
-    shared = docs.sparkSession.sparkContext.broadcast((model, seen, model.log10(seen)))
+    model = train(docs.where("not held_out"))
+    seen = model.sequences()
+    value = [model.log10(seen[k : k + 200_000]).astype(np.float32) for k in range(0, len(seen), 200_000)]
+    shared = docs.sparkSession.sparkContext.broadcast((model, np.concatenate([np.empty(0, np.float32), *value])))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // SHARD_BYTES)).alias("block")
     # The texts are shuffled once, for their words' counts and for their scores.
