@@ -2,8 +2,9 @@
 
 Each line of a text, and the text as a whole, is normalised and compared to the templates by
 the Dice coefficient over word pairs.  Two sets of sizes n and m can't exceed
-2 * min(n, m) / (n + m), so a passage meets only the templates of a similar size.  All of it
-is Spark's own column functions.
+2 * min(n, m) / (n + m), so a passage meets only the templates of a similar size.  Texts without
+any of the words that a match can't do without are passed over.  All of it is Spark's own
+column functions.
 """
 
 from __future__ import annotations
@@ -40,6 +41,22 @@ def _pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b)))
 
 
+def telling_words(templates: list[list[str]], dice: float) -> list[str]:
+    """Words of which every passage that reaches ``dice`` with a template contains one.
+
+    Such a passage shares at least dice / (2 - dice) of the template's pairs, so it is enough
+    that the pairs without any of these words are fewer.  Long words come first, being rare.
+    """
+    told: list[str] = []
+    for words in templates:
+        pairs = set(zip(words, words[1:]))
+        for word in sorted(set(words), key=lambda w: (w not in told, -len(w), w)):
+            if sum(not {*p} & {*told} for p in pairs) < dice / (2 - dice) * len(pairs) - 1e-9:
+                break
+            told += [] if word in told else [word]
+    return told
+
+
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, dice: float = 0.85) -> DataFrame:
     """The licences that each document names or quotes: doc_id, license, dice and the passage's line.
 
@@ -49,7 +66,11 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     """
     templates = templates or TEMPLATES
     spark = docs.sparkSession
-    known = spark.createDataFrame(templates, "license string, text string").select("license", _pairs(_words(F.col("text"))).alias("pairs")).collect()
+    known = spark.createDataFrame(templates, "license string, text string").select("license", _words(F.col("text")).alias("words"), _pairs(_words(F.col("text"))).alias("pairs")).collect()
+    low, may_match = F.lower("text"), F.lit(False)
+    for word in telling_words([k.words for k in known], dice):
+        may_match = may_match | low.contains(word)
+    docs = docs.where(may_match)
     lines = F.split("text", "\n", -1)
     # A text of one line is that line.
     passages = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.concat(F.array(F.lit("")), lines))
@@ -58,7 +79,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     least = min(len(k.pairs) for k in known) * dice / (2 - dice)
     found = found.where(F.size("words") > least).select("doc_id", "line", _pairs(F.col("words")).alias("pairs"))
     n, scores = F.size("pairs"), []
-    for name, pairs in known:
+    for name, _, pairs in known:
         m = len(pairs)
         both = F.size(F.array_intersect("pairs", F.array(*[F.lit(p) for p in pairs])))
         fits = F.least(n, F.lit(m)) * 2 >= dice * (n + m)

@@ -28,7 +28,7 @@ from tripstack.llm.text import Words, as_long, blocks, has_bit, hash_runs, share
 
 ANCHOR = 8
 SEEN_BITS = 27
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 3_000_000
 BUCKET_RUNS = 1_000_000
 
 
