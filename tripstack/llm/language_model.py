@@ -116,7 +116,7 @@ class Model:
 
     def __init__(self, key: np.ndarray, odds: np.ndarray):
         order = np.argsort(key)
-        self.key, self.odds = key[order], odds[order].astype(np.float16)
+        self.key, self.odds = key[order], odds[order]
 
     def __getstate__(self) -> tuple[bytes, bytes]:
         # Neighbouring nodes differ little, so their differences take a fifth of the space.
@@ -154,19 +154,26 @@ def train(texts: DataFrame) -> Model:
     """The model of all texts in the column ``text`` (binary)."""
     grams = texts.select("text").mapInArrow(_grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
     last = F.shiftright("gram", 8).bitwiseAND(255).alias("last")
-    parts = grams.select(last, "gram", "times").groupBy("last").applyInArrow(_subtree, "key binary, odds binary, top binary").collect()
-    join = lambda name: np.frombuffer(b"".join(r[name] for r in parts), dtype=np.uint64 if name == "key" else np.float32)
-    key, odds = join("key"), join("odds")
-    node, n0, n1, below = np.concatenate([np.frombuffer(r["top"]).reshape(4, -1) for r in parts], axis=1) if parts else np.empty((4, 0))
+    rows = grams.select(last, "gram", "times").groupBy("last").applyInArrow(_subtree, "key binary, odds binary, top binary")
+    # One tree at a time, since the driver needs no more of them than their packed nodes.
+    held = [(np.frombuffer(r.key, dtype=np.uint64), np.frombuffer(r.odds, dtype=np.float32), np.frombuffer(r.top).reshape(4, -1)) for r in rows.toLocalIterator()]
+    node, n0, n1, below = np.concatenate([np.empty((4, 0)), *(top for _, _, top in held)], axis=1)
     n0, n1, below = (np.bincount(node.astype(np.int64), x, 256) for x in (n0, n1, below))
     alone = _block_probability(n0, n1)
     own = np.exp(alone - np.logaddexp(alone, below))
-    top = own * (n1 + 0.5) / (n0 + n1 + 1)
-    at = (key & np.uint64(255)).astype(np.int64)
-    chance = lambda own_share, rest, z: own_share[at] + rest[at] / (1 + np.exp(z))
-    one, zero = chance(top, 1 - own, -odds), chance(own - top, 1 - own, odds)
-    root = np.log((top + (1 - own) / 2) / (own - top + (1 - own) / 2))
-    return Model(np.concatenate([key, np.arange(1, 256, dtype=np.uint64)]), np.concatenate([np.log(one / zero), root[1:]]))
+    ones, zeros = own * (n1 + 0.5) / (n0 + n1 + 1), own * (n0 + 0.5) / (n0 + n1 + 1)
+
+    def final(key: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        at = (key & np.uint64(255)).astype(np.int64)
+        return np.log((ones[at] + (1 - own[at]) / (1 + np.exp(-odds))) / (zeros[at] + (1 - own[at]) / (1 + np.exp(odds)))).astype(np.float16)
+
+    roots = np.arange(1, 256, dtype=np.uint64)
+    keys, odds = [roots], [final(roots, np.zeros(255))]
+    while held:
+        key, own_odds, _ = held.pop()
+        keys.append(key)
+        odds.append(final(key, own_odds))
+    return Model(np.concatenate(keys), np.concatenate(odds))
 
 
 def _slot(gram: np.ndarray) -> np.ndarray:
