@@ -9,20 +9,20 @@ from pyspark.sql import SparkSession
 from tripstack.schemas import FARES, RIDES
 
 TRIP_CSV = """trip_id,duration,start_date,start_station,start_terminal,end_date,end_station,end_terminal,bike_id,subscription_type,zip_code
-432512,502,8/31/2014 12:09,Clay at Battery,41,8/31/2014 12:17,Market at 4th,76,878,Subscriber,94111
-431801,3241,8/30/2014 10:17,Clay at Battery,41,8/30/2014 11:11,Clay at Battery,41,878,Customer,90405
-431079,1116,8/29/2014 15:50,Post at Kearny,47,8/29/2014 16:08,San Francisco Caltrain (Townsend at 4th),70,878,Subscriber,95014
-429398,1281,8/28/2014 16:46,Embarcadero at Folsom,51,8/28/2014 17:08,Post at Kearny,47,878,Customer,1
-427748,95,8/27/2014 17:36,Embarcadero at Folsom,51,8/27/2014 17:38,Steuart at Market,74,878,Subscriber,94582
-1,10800,8/1/2014 9:5,Post at Kearny,47,8/1/2014 12:5,Clay at Battery,41,100,Customer,
-2,10860,8/2/2014 9:00,Post at Kearny,47,8/2/2014 12:01,Clay at Battery,41,100,Customer,00501
+105,601,5/9/2013 10:00,Alder,11,5/9/2013 10:10,Elm,15,20,Subscriber,10001
+104,2400,5/8/2013 9:30,Alder,11,5/8/2013 10:10,Alder,11,20,Customer,10002
+103,905,5/7/2013 8:00,Birch,12,5/7/2013 8:16,Fir,16,20,Subscriber,10003
+102,1500,5/6/2013 7:45,Cedar,13,5/6/2013 8:10,Birch,12,20,Subscriber,10004
+101,130,5/5/2013 7:00,Cedar,13,5/5/2013 7:03,Gorse,17,20,Subscriber,10005
+1,10800,4/1/2013 9:5,Birch,12,4/1/2013 12:5,Alder,11,10,Customer,
+2,10860,4/2/2013 9:00,Birch,12,4/2/2013 12:01,Alder,11,10,Customer,00501
 """
 
 # Stations at a latitude where planar and great-circle rankings disagree.
 STATION_CSV = """station_id,name,lat,lon,dock_count,landmark,installation
-41,Clay at Battery,60.0,0.0,15,North,8/5/2013
-47,Post at Kearny,60.0,3.0,19,North,8/6/2013
-51,Embarcadero at Folsom,62.0,1.0,19,North,8/7/2013
+11,Alder,60.0,0.0,15,North,4/1/2013
+12,Birch,60.0,3.0,19,North,4/2/2013
+13,Cedar,62.0,1.0,19,North,4/3/2013
 """
 
 LANGUAGE_LINES = ["name,link", "Java,u1", "Python,u2", "C++,u3", "JAVA,u4", "Ruby,u5,", "Go,", "Bad,name,u6"]

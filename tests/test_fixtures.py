@@ -28,30 +28,30 @@ def pairs(df, *cols):
 
 def test_average_duration_truncates(trips):
     got = pairs(TR.avg_duration_by_station(trips), "start_station", "avg_duration")
-    assert got == [("Clay at Battery", 1871), ("Embarcadero at Folsom", 688), ("Post at Kearny", 7592)]
+    assert got == [("Alder", 1500), ("Birch", 7521), ("Cedar", 815)]
 
 
 def test_first_trip_by_station(trips):
     got = pairs(TR.first_trip_by_station(trips), "start_station", "trip_id")
-    assert got == [("Clay at Battery", 431801), ("Embarcadero at Folsom", 427748), ("Post at Kearny", 1)]
+    assert got == [("Alder", 104), ("Birch", 1), ("Cedar", 101)]
 
 
 def test_bike_usage_and_top_bike(trips):
-    assert pairs(TR.bike_usage(trips), "bike_id", "total_duration") == [(100, 21660), (878, 6235)]
+    assert pairs(TR.bike_usage(trips), "bike_id", "total_duration") == [(10, 21660), (20, 5536)]
     assert TR.bike_count(trips).first()["bikes"] == 2
-    assert TR.top_bike(trips).first()["bike_id"] == 100
-    assert TR.top_bike(trips, legacy=True).first()["bike_id"] == 878
+    assert TR.top_bike(trips).first()["bike_id"] == 10
+    assert TR.top_bike(trips, legacy=True).first()["bike_id"] == 20
 
 
 def test_top_bike_route(trips):
     assert [r["trip_id"] for r in TR.top_bike_route(trips).orderBy("seq").collect()] == [1, 2]
     legacy = TR.top_bike_route(trips, legacy=True).orderBy("seq").collect()
-    assert [r["trip_id"] for r in legacy] == [432512, 431801, 431079, 429398, 427748]
+    assert [r["trip_id"] for r in legacy] == [105, 104, 103, 102, 101]
 
 
 def test_minutes_come_from_dates(trips):
     got = dict(pairs(TR.trip_minutes(trips), "trip_id", "minutes"))
-    assert [got[t] for t in (432512, 431801, 431079, 429398, 427748, 1, 2)] == [8, 54, 18, 22, 2, 180, 181]
+    assert [got[t] for t in (105, 104, 103, 102, 101, 1, 2)] == [10, 40, 16, 25, 3, 180, 181]
     assert [r["trip_id"] for r in TR.long_trips(trips).collect()] == [2]
 
 
@@ -63,10 +63,10 @@ def test_station_joins(trips, stations):
 
 def test_farthest_pair_both_modes(stations):
     far = S.farthest_stations(stations).first()
-    assert (far["id_a"], far["id_b"]) == (47, 51)
+    assert (far["id_a"], far["id_b"]) == (12, 13)
     assert far["distance_km"] == pytest.approx(247.120, abs=1e-3)
     legacy = S.farthest_stations_legacy(stations).first()
-    assert (legacy["id_a"], legacy["id_b"]) == (41, 47)
+    assert (legacy["id_a"], legacy["id_b"]) == (11, 12)
     assert legacy["distance"] == pytest.approx(207.280, abs=1e-3)
 
 
@@ -82,13 +82,19 @@ def test_repeated_header_is_dropped(spark, scratch):
 
 
 def test_bad_number_fails(spark, scratch):
-    text = TRIP_CSV.replace("432512,502,", "432512,abc,")
+    text = TRIP_CSV.replace("105,601,", "105,abc,")
     with pytest.raises(Exception):
         read_trips_csv(spark, write_text(f"{scratch}/bad.csv", text)).collect()
 
 
+def test_bad_station_number_fails(spark, scratch):
+    text = STATION_CSV.replace("11,Alder,60.0,", "11,Alder,north,")
+    with pytest.raises(Exception):
+        read_stations_csv(spark, write_text(f"{scratch}/bad.csv", text)).collect()
+
+
 def test_bad_date_fails(spark, scratch):
-    text = TRIP_CSV.replace("8/31/2014 12:09", "31.8.2014")
+    text = TRIP_CSV.replace("5/9/2013 10:00", "31.8.2014")
     with pytest.raises(Exception):
         read_trips_csv(spark, write_text(f"{scratch}/bad.csv", text)).collect()
 
