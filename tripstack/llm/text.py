@@ -30,6 +30,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         cuts = np.flatnonzero(np.diff(size // BLOCK_BYTES)) + 1
         for a, b in itertools.pairwise([0, *cuts.tolist(), batch.num_rows]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # a worker process outlives its task
 
 
 def mix(x: np.ndarray) -> np.ndarray:

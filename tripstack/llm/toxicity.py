@@ -55,12 +55,19 @@ def ftrl(rows: list[np.ndarray], labels: list[int], rate: float, l1: float, l2:
     return weights(slice(None))
 
 
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's features in place of the text, so that learners never hold texts."""
+    for batch in blocks(batches):
+        places = [x.astype(np.int32).tobytes() for x in _features(Words(batch.column("text"), lower=True, plain=True))]
+        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("shard", "order", "label")], pa.array(places, pa.binary())], names=["shard", "order", "label", "places"])
+
+
 def _train(rate: float, l1: float, l2: float, epochs: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("order")
-        held = blocks(table.combine_chunks().to_batches())
-        rows = [x.astype(np.int32) for batch in held for x in _features(Words(batch.column("text"), lower=True, plain=True))]
-        w = ftrl(rows, table.column("label").to_pylist(), rate, l1, l2, epochs)
+        order = np.argsort(table.column("order").to_numpy(), kind="stable").tolist()
+        rows = [np.frombuffer(x.as_buffer(), dtype=np.int32) for x in table.column("places")]
+        labels = table.column("label").to_pylist()
+        w = ftrl([rows[k] for k in order], [labels[k] for k in order], rate, l1, l2, epochs)
         at = np.flatnonzero(w)
         return pa.table({"place": at, "w": w[at]})
 
@@ -81,6 +88,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, rate: float = 1.0, l1: floa
     drawn = labelled.where(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000))
     shards = -(-min(count, max_rows) // SHARD_ROWS) or 1
     drawn = drawn.select(F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(shards)).alias("shard"), order.alias("order"), F.col("text").cast("binary").alias("text"), F.col("label").cast("int").alias("label"))
+    drawn = drawn.mapInArrow(_placed, "shard long, order long, label int, places binary")
     found = drawn.groupBy("shard").applyInArrow(_train(rate, l1, l2, epochs), "place long, w double")
     out = np.zeros(1 << PLACES_BITS, dtype=np.float32)
     for place, w in found.groupBy("place").agg(F.sum("w") / shards).collect():
