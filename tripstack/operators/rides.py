@@ -245,3 +245,32 @@ def fare_lag(starts: DataFrame, fares: DataFrame, tolerance_seconds: int = 60) -
         "driver_id", "fares", "min_lag", F.col("_q")[0].alias("median_lag"), F.col("_q")[1].alias("p90_lag"),
         "max_lag", "over_tolerance",
     )
+
+
+def trip_ledger(rides: DataFrame, fares: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """One row per ride id of either table, with its event times, fare and what is missing.
+
+    ``state`` is the first that applies of no_ride, no_start, no_end, no_fare and complete.
+    Copies of an event collapse in the aggregate by ride.  ``fares`` has one row per ride.
+    """
+    start, inside = F.col("is_start"), box.contains("start_lon", "start_lat") & box.contains("end_lon", "end_lat")
+    events = rides.groupBy("ride_id").agg(
+        F.min(F.when(start, F.col("event_time"))).alias("started_at"),
+        F.min(F.when(~start, F.col("event_time"))).alias("ended_at"),
+        F.coalesce(F.min(F.when(start, F.col("driver_id"))), F.min(F.when(~start, F.col("driver_id")))).alias("ride_driver"),
+        F.coalesce(F.bool_or(F.when(start, inside)), F.bool_or(F.when(~start, inside))).alias("in_city"),
+    )
+    paid = fares.select(
+        "ride_id", "driver_id", F.col("event_time").alias("paid_at"), "payment_type", "tip", "tolls", "total_fare"
+    )
+    state = (
+        F.when(F.col("started_at").isNull() & F.col("ended_at").isNull(), "no_ride")
+        .when(F.col("started_at").isNull(), "no_start")
+        .when(F.col("ended_at").isNull(), "no_end")
+        .when(F.col("paid_at").isNull(), "no_fare")
+        .otherwise("complete")
+    )
+    return events.join(paid, "ride_id", "full_outer").select(
+        "ride_id", F.coalesce("ride_driver", "driver_id").alias("driver_id"), "started_at", "ended_at", "paid_at",
+        "in_city", "payment_type", "tip", "tolls", "total_fare", state.alias("state"),
+    )
