@@ -327,3 +327,32 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("trips"))
     total = F.sum("trips").over(Window.partitionBy("start_terminal"))
     return cells.select("start_terminal", "weekday", "hour", "trips", (F.col("trips") / total).alias("share"))
+
+
+def rebalancing_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per terminal and day, the bikes and free docks needed at midnight to serve the day's trips.
+
+    Moves at the same time apply together.  They are summed per terminal and time before
+    the running balance, so a window holds one row per moment of one terminal's day.
+    """
+    moves = trips.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("start_terminal").alias("terminal"), F.col("start_date").alias("at"), F.lit(-1).alias("bikes")),
+                F.struct(F.col("end_terminal").alias("terminal"), F.col("end_date").alias("at"), F.lit(1).alias("bikes")),
+            )
+        ).alias("m")
+    ).select("m.*")
+    steps = moves.groupBy("terminal", "at").agg(F.sum("bikes").alias("bikes")).withColumn("day", F.to_date("at"))
+    balance = F.sum("bikes").over(Window.partitionBy("terminal", "day").orderBy("at"))
+    zero = F.lit(0).cast("bigint")
+    days = steps.withColumn("balance", balance).groupBy("terminal", "day").agg(
+        F.greatest(-F.min("balance"), zero).alias("bikes_needed"),
+        F.greatest(F.max("balance"), zero).alias("docks_needed"),
+        F.sum("bikes").alias("net"),
+    )
+    docks = small_side(stations.select(F.col("station_id").alias("terminal"), "dock_count"))
+    return days.join(docks, "terminal").select(
+        "terminal", "day", "bikes_needed", "docks_needed", "net",
+        (F.col("bikes_needed") + F.col("docks_needed") <= F.col("dock_count")).alias("fits"),
+    )

@@ -265,3 +265,8 @@ def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per start terminal by ISO weekday and hour, with each cell's share of
     the terminal's departures."""
     return T.hourly_profile(_unique_trips(spark, data_dir).select("start_terminal", "start_date"))
+
+
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and free docks each station needs at midnight to get through the day's trips."""
+    return T.rebalancing_plan(_unique_trips(spark, data_dir), _stations(spark, data_dir))
