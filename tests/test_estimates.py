@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
+from tripstack.operators.models import RouteMedianModel, median_absolute_error
 from tripstack.operators.quality import KeyedParquetTable
 from tripstack.plans import bikes, posts, taxi
 from tripstack.tables import read_table
@@ -109,6 +110,48 @@ def test_tip_model_beats_mean(spark, sf001, scratch):
     assert m["test_mae"] < m["mean_baseline_mae"]
 
 
+def test_duration_model_learns_what_the_start_station_tells(spark, sf001):
+    trips = spark.read.parquet(f"{sf001}/bike_trips.parquet").dropDuplicates(["trip_id"])
+    planted = trips.withColumn("duration", 300 + 60 * (F.col("start_terminal") % 20))
+    test = F.col("trip_id") % 10 == 0
+    model = RouteMedianModel.fit(planted.where(~test))
+    error = median_absolute_error(model.transform(planted.where(test)), "duration", "predicted_seconds")
+    middle = planted.where(~test).agg(F.median("duration")).first()[0]
+    baseline = median_absolute_error(planted.where(test).withColumn("middle", F.lit(middle)), "duration", "middle")
+    assert error <= 0.5 * baseline
+
+
+def test_saved_duration_model_predicts_the_same(spark, sf001, scratch):
+    before = bikes.trip_duration_model(spark, sf001, scratch)
+    trips = spark.read.parquet(f"{sf001}/bike_trips.parquet").dropDuplicates(["trip_id"]).where("trip_id % 10 = 0")
+    after = RouteMedianModel.load(spark, f"{scratch}/model").transform(trips).select("trip_id", "predicted_seconds")
+    assert before.count() == after.count() and before.exceptAll(after).isEmpty()
+    metrics = spark.read.parquet(f"{scratch}/metrics").first()
+    assert metrics["test_median_ae"] <= 1.1 * metrics["median_baseline_ae"]
+
+
+def test_tip_review_scores_all_examples_with_the_saved_model(spark, sf001, scratch, con):
+    before = taxi.tip_model(spark, sf001, scratch)
+    review = taxi.tip_review(spark, sf001, f"{scratch}/model")
+    assert before.exceptAll(review.select("ride_id", "predicted_tip")).isEmpty()
+    want = con.execute(
+        "SELECT count(DISTINCT ride_id) FROM taxi_fares WHERE payment_type = 'CARD' AND tip IS NOT NULL "
+        "AND ride_id IN (SELECT ride_id FROM taxi_rides WHERE is_start)"
+    ).fetchone()[0]
+    assert review.count() == want
+    assert review.where("predicted_tip IS NULL OR abs(tip - predicted_tip - gap) > 1e-9").isEmpty()
+
+
+def test_bike_share_report_writes_the_route_and_the_long_trips(spark, sf001, scratch, con):
+    answers = bikes.bike_share_answers(spark, sf001, scratch).first()
+    route = [r["trip_id"] for r in spark.read.parquet(f"{scratch}/route").orderBy("seq").collect()]
+    want = con.execute(
+        f"SELECT DISTINCT start_date, trip_id FROM bike_trips WHERE bike_id = {answers['top_bike_id']} ORDER BY 1, 2 LIMIT 5"
+    ).fetchall()
+    assert route == [r[1] for r in want]
+    assert spark.read.parquet(f"{scratch}/long_trips").count() == answers["long_trip_count"] > 0
+
+
 def test_keyed_merge_is_idempotent(spark, scratch):
     schema = "trip_id bigint, v string"
     table = KeyedParquetTable(spark, f"{scratch}/t", "trip_id")

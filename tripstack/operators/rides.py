@@ -7,7 +7,7 @@ them, so later rows can't be counted any more and make the job fail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions.geo import CITY_BOX, Box
@@ -274,3 +274,67 @@ def trip_ledger(rides: DataFrame, fares: DataFrame, box: Box = CITY_BOX) -> Data
         "ride_id", F.coalesce("ride_driver", "driver_id").alias("driver_id"), "started_at", "ended_at", "paid_at",
         "in_city", "payment_type", "tip", "tolls", "total_fare", state.alias("state"),
     )
+
+
+def utilization(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Per driver and UTC day with a ride under way: busy_seconds, total fares and total per busy hour.
+
+    Rides are cut at midnight.  Overlapping rides count once: each adds only the time after the
+    latest end among the rides that began before it.
+    """
+    start, at = F.col("is_start"), F.unix_micros("event_time")
+    whole = rides.groupBy("ride_id").agg(
+        F.min(F.when(start, F.col("driver_id"))).alias("driver_id"), F.min(F.when(start, at)).alias("began"), F.min(F.when(~start, at)).alias("ended")
+    ).where("ended > began")
+    midnight = F.col("day") * F.lit(86_400_000_000)
+    days = F.sequence(F.floor(F.col("began") / 86_400_000_000), F.floor(F.col("ended") / 86_400_000_000))
+    pieces = (
+        whole.select("driver_id", "began", "ended", F.explode(days).alias("day"))
+        .select("driver_id", "day", F.greatest("began", midnight).alias("began"), F.least("ended", midnight + 86_400_000_000).alias("ended"))
+        .where("ended > began")
+        .groupBy("driver_id", "day", "began")
+        .agg(F.max("ended").alias("ended"))
+    )
+    earlier = Window.partitionBy("driver_id", "day").orderBy("began").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.col("ended") - F.greatest("began", F.max("ended").over(earlier)), F.lit(0))
+    busy = (
+        pieces.select("driver_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), added.alias("added"))
+        .groupBy("driver_id", "day")
+        .agg((F.sum("added") / 1e6).alias("busy_seconds"))
+    )
+    total = F.coalesce("total", F.lit(0).cast("decimal(22,2)"))
+    return busy.join(daily_earnings(fares), ["driver_id", "day"], "left").select(
+        "driver_id", "day", "busy_seconds", total.alias("total"), (total.cast("double") / (F.col("busy_seconds") / 3600)).alias("per_hour")
+    )
+
+
+def hourly_report(rides: DataFrame, fares: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """Per UTC hour: rides starting in ``box``, fares, takings, tips and the best-tipped driver.
+
+    Copies of an event count once.  Fares are summed by driver first, so that a busy hour
+    reaches its last task as one row per driver.
+    """
+    hour = F.window("event_time", "1 hour")["start"].alias("hour_start")
+    starts = cleanse_rides(ride_starts(rides), box).select("ride_id", hour).dropDuplicates(["ride_id"])
+    started = starts.groupBy("hour_start").agg(F.count(F.lit(1)).alias("rides"))
+    zero = F.lit(0).cast("decimal(22,2)")
+    amounts = [F.coalesce(cents(c), F.lit(0).cast("decimal(12,2)")).alias(c) for c in ("total_fare", "tip")]
+    by_driver = (
+        fares.select("ride_id", "driver_id", hour, *amounts)
+        .dropDuplicates(["ride_id"])
+        .groupBy("hour_start", "driver_id")
+        .agg(F.count(F.lit(1)).alias("fares"), F.sum("total_fare").alias("total"), F.sum("tip").alias("tips"))
+    )
+    paid = by_driver.groupBy("hour_start").agg(
+        F.sum("fares").alias("fares"),
+        F.sum("total").cast("decimal(22,2)").alias("total"),
+        F.sum("tips").cast("decimal(22,2)").alias("tips"),
+        F.min(F.struct((-F.col("tips")).alias("less"), "driver_id", F.col("tips").alias("tips"))).alias("top"),
+    )
+    return started.join(paid, "hour_start", "full_outer").select(
+        "hour_start",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rides", "fares")],
+        *[F.coalesce(c, zero).alias(c) for c in ("total", "tips")],
+        F.col("top.driver_id").alias("top_driver_id"),
+        F.col("top.tips").alias("top_tips"),
+    )

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstack.functions.timecols import whole_minutes
 from tripstack.operators import network, stations as S, trips as T
 from tripstack.operators.quality import KeyedParquetTable, check_trips
 from tripstack.session import work_path
+from tripstack.sources.csv_files import read_stations_csv, read_trips_csv
 from tripstack.sources.reports import write_report_parquet
 from tripstack.tables import read_table
 
@@ -198,32 +200,35 @@ def bike_share_answers(spark: SparkSession, data_dir: str, out_dir: str | None =
     and its km, the bike count and the long-trip count.
 
     Side outputs below ``out_dir``: ``route/`` (the top bike's first five trips) and
-    ``long_trips/`` (trip_id, bike_id, minutes).  Deduplicated trips are checkpointed
-    once, since all four answers read them.
+    ``long_trips/`` (trip_id, bike_id, minutes).
     """
+    return _answers(_trips(spark, data_dir), _stations(spark, data_dir), out_dir)
+
+
+def bike_share_answers_from_files(
+    spark: SparkSession, trips_path: str | list[str], stations_path: str | list[str], out_dir: str | None = None
+) -> DataFrame:
+    """``bike_share_answers`` over the original trip and station CSV files.
+
+    Both are parsed whole and once, so that a bad number or date in any column fails the report.
+    """
+    return _answers(read_trips_csv(spark, trips_path).checkpoint(), read_stations_csv(spark, stations_path).checkpoint(), out_dir)
+
+
+def _answers(trips: DataFrame, stations: DataFrame, out_dir: str | None) -> DataFrame:
+    """One total per bike answers all but the station question; only it needs every trip deduplicated."""
+    spark = trips.sparkSession
     out_dir = out_dir or work_path(spark, "bike_share_answers")
-    trips = T.dedupe_trips(
-        _trips(spark, data_dir).select(
-            "trip_id", "bike_id", "duration", "start_date", "end_date",
-            "start_station", "start_terminal", "end_station", "end_terminal",
-        )
-    ).checkpoint()
-    write_report_parquet(T.top_bike_route(trips, 5), f"{out_dir}/route")
-    write_report_parquet(T.long_trips(trips), f"{out_dir}/long_trips")
-    # Each answer is a one-row result; the report row is assembled from the four.
-    top = T.top_bike(trips).first()
-    far = S.farthest_stations(_stations(spark, data_dir)).first()
-    bikes = T.bike_count(trips).first()["bikes"]
-    longs = spark.read.parquet(f"{out_dir}/long_trips").count()
-    row = (
-        top["bike_id"] if top else None,
-        top["total_duration"] if top else None,
-        far["id_a"] if far else None,
-        far["id_b"] if far else None,
-        far["distance_km"] if far else None,
-        bikes,
-        longs,
-    )
+    unique = T.dedupe_trips(trips.select("trip_id", "bike_id", "duration", "start_date", "end_date"))
+    is_long = whole_minutes("start_date", "end_date") > 180
+    bikes = unique.groupBy("bike_id").agg(F.sum("duration").alias("total"), F.count_if(is_long).alias("long")).checkpoint()
+    top = bikes.orderBy(F.desc("total"), "bike_id").first()
+    counts = bikes.agg(F.count("bike_id").alias("bikes"), F.coalesce(F.sum("long"), F.lit(0)).alias("long")).first()
+    far = S.farthest_stations(stations).first()
+    route = T.dedupe_trips(trips.where(F.col("bike_id") == (top["bike_id"] if top else None)))
+    write_report_parquet(T.top_bike_route(route, 5), f"{out_dir}/route")
+    write_report_parquet(T.long_trips(trips).distinct(), f"{out_dir}/long_trips")
+    row = (*(top[:2] if top else (None, None)), *(far or (None, None, None)), counts["bikes"], counts["long"])
     return spark.createDataFrame([row], ANSWERS_SCHEMA)
 
 
@@ -248,7 +253,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     test_rows = F.col("trip_id") % 10 == 0
     train, test = trips.where(~test_rows), trips.where(test_rows)
-    model = RouteMedianModel().fit(train)
+    model = RouteMedianModel.fit(train)
     model.save(f"{out_dir}/model")
     pred = model.transform(test).select("trip_id", "duration", "predicted_seconds").checkpoint()
     median = train.agg(F.percentile_approx("duration", 0.5, 10000)).first()[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstack.operators import answers as A
 from tripstack.operators import tags as T
 from tripstack.session import work_path
 from tripstack.sources import posts as P
@@ -140,6 +141,18 @@ def _report(lines: DataFrame, language_lines: DataFrame, out_path: str, first: i
     return spark.read.parquet(out_path).orderBy("Year", F.desc("Count"), "Language")
 
 
+def language_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and language: how many questions get an answer, and how soon."""
+    posts = P.parse_posts(_lines(spark, data_dir), ["post_id", "post_type_id", "parent_id", "creation_date", "tags"])
+    return A.answer_times(posts.checkpoint(), _languages(spark, data_dir))
+
+
+def language_experts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` users whose answers earned the highest score in each language."""
+    columns = ["post_id", "post_type_id", "parent_id", "creation_date", "score", "owner_user_id", "tags"]
+    return A.top_answerers(P.parse_posts(_lines(spark, data_dir), columns).checkpoint(), _languages(spark, data_dir), k)
+
+
 def post_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump file: lines, posts, broken row lines, repeated posts, and questions
     missing a date or tags.  A repeat is a post whose Id occurs on an earlier line

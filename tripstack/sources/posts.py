@@ -8,7 +8,7 @@ are decoded by ``from_xml``, so entity and character references come out unescap
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,6 +19,19 @@ from tripstack.schemas import POST_ATTRIBUTES
 COMPLETE_ROW = r'^\s*<row(\s+[A-Za-z_:][-A-Za-z0-9_.:]*+\s*+=\s*+"[^"<]*+")*+\s*/>\s*$'
 ROW_START = r"^\s*<row"
 
+# Columns of a typed post, with the attribute each comes from and its type.
+POST_COLUMNS = {
+    "post_id": ("Id", "bigint"),
+    "post_type_id": ("PostTypeId", "int"),
+    "parent_id": ("ParentId", "bigint"),
+    "creation_date": ("CreationDate", "timestamp_ntz"),
+    "score": ("Score", "int"),
+    "owner_user_id": ("OwnerUserId", "bigint"),
+    "title": ("Title", "string"),
+    "tags": ("Tags", "string"),
+    "body": ("Body", "string"),
+}
+
 
 def is_complete_row(line: str = "line"):
     return F.col(line).rlike(COMPLETE_ROW)
@@ -54,26 +67,23 @@ def first_by_id(posts: DataFrame, order: str = "line_id") -> DataFrame:
     return posts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
-def parse_posts(lines: DataFrame) -> DataFrame:
+def parse_posts(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One typed row per post id from raw dump lines ``(line_id, file_name, line_no, line)``.
 
-    Output: post_id, post_type_id, parent_id, creation_date (local time), score,
-    owner_user_id, title, tags (as written, unescaped), body.  Missing attributes are null.
+    Output: ``columns`` (default: all of POST_COLUMNS).  creation_date is local time, tags are
+    as written, unescaped.  Missing attributes are null.
     """
-    x = post_elements(lines, ["Id", "PostTypeId", "ParentId", "CreationDate", "Score", "OwnerUserId", "Title", "Tags", "Body"])
-    typed = x.select(
-        "line_id",
-        F.col("x._Id").cast("bigint").alias("post_id"),
-        F.col("x._PostTypeId").cast("int").alias("post_type_id"),
-        F.col("x._ParentId").cast("bigint").alias("parent_id"),
-        F.to_timestamp_ntz(F.col("x._CreationDate"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")).alias("creation_date"),
-        F.col("x._Score").cast("int").alias("score"),
-        F.col("x._OwnerUserId").cast("bigint").alias("owner_user_id"),
-        F.col("x._Title").alias("title"),
-        F.col("x._Tags").alias("tags"),
-        F.col("x._Body").alias("body"),
-    )
-    return first_by_id(typed).drop("line_id")
+    columns = columns or list(POST_COLUMNS)
+    x = post_elements(lines, [POST_COLUMNS[c][0] for c in columns])
+    return first_by_id(x.select("line_id", *[_typed(c) for c in columns])).drop("line_id")
+
+
+def _typed(column: str) -> Column:
+    attribute, kind = POST_COLUMNS[column]
+    value = F.col(f"x._{attribute}")
+    if kind == "timestamp_ntz":
+        return F.to_timestamp_ntz(value, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")).alias(column)
+    return value.cast(kind).alias(column)
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:

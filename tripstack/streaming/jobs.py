@@ -46,6 +46,16 @@ def archive_fare_stream(spark: SparkSession, fares_src: str, out_dir: str, **sou
     return archive_stream(spark, fares_src, out_dir, FARES, **source)
 
 
+def hourly_taxi_report(spark: SparkSession, rides_src: str, fares_src: str, out_dir: str, box: Box = CITY_BOX, **source) -> DataFrame:
+    """Hourly city report over all events that have arrived: rides, fares, takings, tips and the best-tipped driver.
+
+    Both streams land in Parquet tables below ``out_dir``, and the report reads those, so that rows
+    count however late they come.
+    """
+    rides = archive_ride_stream(spark, rides_src, f"{out_dir}/rides", **source)
+    return R.hourly_report(rides, archive_fare_stream(spark, fares_src, f"{out_dir}/fares", **source), box)
+
+
 def ride_cleansing(spark: SparkSession, rides_src: str, out_dir: str, box: Box = CITY_BOX, **source) -> DataFrame:
     """Ride events starting and ending inside the city box."""
     return _run(R.cleanse_rides(read_event_stream(spark, rides_src, RIDES, **source), box), out_dir)

@@ -23,6 +23,8 @@ def read_event_stream(
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "csv":  # UTC times; a field that doesn't parse fails the stream
+        reader = reader.options(timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]", mode="FAILFAST")
     return reader.load(path)
 
 
