@@ -32,16 +32,6 @@ def check_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return checked.select("trip_id", *cols, "copies", problem.alias("problem"))
 
 
-def merge_by_key(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``target`` after merging ``batch`` on ``key``: new keys are inserted and
-    existing keys take the batch's values.  The batch holds one row per key."""
-    batch = batch.dropDuplicates([key])
-    if target is None:
-        return batch
-    kept = target.join(batch.select(key), key, "left_anti")
-    return kept.unionByName(batch)
-
-
 class KeyedParquetTable:
     """A Parquet table keyed by one column, updated by merges that rewrite only what
     they change.

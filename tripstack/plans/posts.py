@@ -11,7 +11,7 @@ from tripstack.session import work_path
 from tripstack.sources import posts as P
 from tripstack.sources.languages import parse_language_lines
 from tripstack.sources.reports import write_report_parquet
-from tripstack.sources.text_files import read_language_file, read_post_dump
+from tripstack.sources.text_files import read_dump_rows, read_language_file
 from tripstack.tables import read_table
 
 
@@ -123,19 +123,18 @@ def language_report_from_files(
     """``language_report`` over the original files: post dump XML file(s) and the
     language list CSV file(s)."""
     out_path = out_path or work_path(spark, "language_report")
-    # Numbering checkpoints its range slices as it is built, so the broken-line count
-    # and the report both read those slices instead of scanning the dump again.
-    lines = read_post_dump(spark, dump_path)
-    return _report(lines, read_language_file(spark, languages_path), out_path, first, last, k)
+    return _report(read_dump_rows(spark, dump_path), read_language_file(spark, languages_path), out_path, first, last, k)
 
 
 def _report(lines: DataFrame, language_lines: DataFrame, out_path: str, first: int, last: int, k: int) -> DataFrame:
+    """The dump is read once: the broken-line count and the report both read what ``tag_rows`` keeps of it."""
     spark = lines.sparkSession
+    rows = P.tag_rows(lines).checkpoint()
     write_report_parquet(
-        P.broken_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("broken_lines")),
+        rows.where("broken").groupBy("file_name").agg(F.count(F.lit(1)).alias("broken_lines")),
         f"{out_path}_broken",
     )
-    tags = T.post_tags(P.dated_tagged_posts(lines))
+    tags = T.post_tags(P.with_date_and_tags(rows))
     report = T.language_report(tags, parse_language_lines(language_lines), first, last, k)
     write_report_parquet(report, out_path)
     return spark.read.parquet(out_path).orderBy("Year", F.desc("Count"), "Language")

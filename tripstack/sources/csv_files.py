@@ -57,17 +57,3 @@ def read_stations_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     raw = _read_text_columns(spark, path, STATIONS)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STATIONS.fields]
     return raw.select(*cols, F.lit(None).cast("string").alias("notes"))
-
-
-def write_trips_csv(trips: DataFrame, path: str, files: int | None = None) -> str:
-    """Write trips as CSV with a header and ``M/d/yyyy H:m`` dates (the layout the reader takes)."""
-    out = trips.select(
-        *[
-            F.date_format(f.name, TRIP_DATE_FORMAT).alias(f.name) if f.name.endswith("_date") else F.col(f.name)
-            for f in TRIPS.fields
-        ]
-    )
-    if files:
-        out = out.repartition(files)
-    out.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
-    return path

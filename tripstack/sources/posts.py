@@ -91,15 +91,32 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_broken_row()).select("file_name", "line_no", "line_id", "line")
 
 
+def tag_rows(lines: DataFrame) -> DataFrame:
+    """Row lines reduced to what tag reports read: file_name, line_id, broken, post_id, creation_date, tags.
+
+    ``broken`` marks lines that are cut off; their other attributes are null.
+    """
+    element = F.from_xml("line", element_schema(["Id", "CreationDate", "Tags"]), {"ignoreSurroundingSpaces": "false"})
+    return (
+        lines.where(F.col("line").rlike(ROW_START))
+        .select("file_name", "line_id", "line", is_complete_row().alias("complete"))
+        .select("file_name", "line_id", (~F.col("complete")).alias("broken"), F.when(F.col("complete"), element).alias("x"))
+        .select(
+            "file_name", "line_id", "broken", F.col("x._Id").cast("bigint").alias("post_id"),
+            F.col("x._CreationDate").alias("creation_date"), F.col("x._Tags").alias("tags"),
+        )
+    )
+
+
 def dated_tagged_posts(lines: DataFrame) -> DataFrame:
     """Posts having both a CreationDate and a Tags attribute: post_id, creation_date, tags (text).
 
     An empty Tags value counts as present.  A repeated Id keeps its earliest line.
     """
-    x = post_elements(lines, ["Id", "CreationDate", "Tags"]).select(
-        "line_id",
-        F.col("x._Id").cast("bigint").alias("post_id"),
-        F.col("x._CreationDate").alias("creation_date"),
-        F.col("x._Tags").alias("tags"),
-    )
-    return first_by_id(x).drop("line_id").where(F.col("creation_date").isNotNull() & F.col("tags").isNotNull())
+    return with_date_and_tags(tag_rows(lines))
+
+
+def with_date_and_tags(rows: DataFrame) -> DataFrame:
+    """``dated_tagged_posts`` from the rows of ``tag_rows``."""
+    posts = first_by_id(rows.where(~F.col("broken")).select("line_id", "post_id", "creation_date", "tags"))
+    return posts.drop("line_id").where(F.col("creation_date").isNotNull() & F.col("tags").isNotNull())

@@ -17,6 +17,24 @@ from tripstack.operators.joins import small_side
 from tripstack.operators.ranking import sequence_within
 
 
+def _read(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.format("text").load(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        # Increases along each byte range in read order; with _block it orders a file.
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_dump_rows(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Post dump files as lines in order, without numbers and so without a shuffle: file_name, line_id, line.
+
+    ``line_id`` is the line's place (file, byte range, position in it), which compares as a number would.
+    """
+    return _read(spark, path).select("file_name", F.struct("file_name", "_block", "_pos").alias("line_id"), "line")
+
+
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of the text files at ``path``: line_id, file_name, line_no, line.
 
@@ -25,13 +43,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     id always means an earlier line of the dump.  Lines end at ``\\n``, ``\\r\\n``
     or ``\\r``; a UTF-8 byte-order mark at the start of a file is not part of line 0.
     """
-    raw = spark.read.format("text").load(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        # Increases along each byte range in read order; with _block it orders a file.
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
+    raw = _read(spark, path)
     numbered = sequence_within(raw.withColumn("_dump", F.lit(0)), "_dump", ["file_name", "_block", "_pos"], "_seq")
     firsts = numbered.groupBy("file_name").agg(F.min("_seq").alias("_first"))
     return numbered.join(small_side(firsts), "file_name").select(
