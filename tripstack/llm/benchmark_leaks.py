@@ -69,8 +69,8 @@ def inverse_frequencies(docs: DataFrame, max_docs: int = 20_000) -> np.ndarray:
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = drawn.select(F.col("text").cast("binary").alias("text")).mapInArrow(_frequencies, "term long, docs long")
     out = np.zeros(1 << TERM_BITS)
-    for term, n in rows.groupBy("term").agg(F.sum("docs")).collect():
-        out[term] = n
+    term, n = rows.groupBy("term").agg(F.sum("docs")).toArrow().columns
+    out[term.to_numpy()] = n.to_numpy()
     return np.log((1 + share * count) / (0.5 + out)).clip(0.1).astype(np.float32)
 
 

@@ -131,10 +131,10 @@ def shared_bits(df: DataFrame, hashed: Column, log2_bits: int) -> np.ndarray:
         df.select(place.alias("p"))
         .groupBy(F.bitmap_bucket_number("p").alias("b"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
-        .collect()
+        .toArrow()
     )
     out = np.zeros(max(1 << (log2_bits - 3), 4096) + 4096, dtype=np.uint8)
-    for b, bits in rows:
+    for b, bits in zip(rows["b"].to_pylist(), (x.as_buffer() for x in rows["bits"])):
         # Bucket b > 0 holds positions (b - 1) * 32768 + 1 to b * 32768; bucket 0 holds none but 0.
         at = b * 4096
         out[at : at + 4096] |= np.frombuffer(bits, dtype=np.uint8)

@@ -91,8 +91,8 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, rate: float = 1.0, l1: floa
     drawn = drawn.mapInArrow(_placed, "shard long, order long, label int, places binary")
     found = drawn.groupBy("shard").applyInArrow(_train(rate, l1, l2, epochs), "place long, w double")
     out = np.zeros(1 << PLACES_BITS, dtype=np.float32)
-    for place, w in found.groupBy("place").agg(F.sum("w") / shards).collect():
-        out[place] = w
+    place, w = found.groupBy("place").agg(F.sum("w") / shards).toArrow().columns
+    out[place.to_numpy()] = w.to_numpy()
     return out
 
 
