@@ -1,18 +1,22 @@
 """Finds licence texts and notices in documents.
 
-Each line of a text, and the text as a whole, is normalised and compared to the templates by
-the Dice coefficient over word pairs.  Two sets of sizes n and m can't exceed
-2 * min(n, m) / (n + m), so a passage meets only the templates of a similar size.  Texts without
-any of the words that a match can't do without are passed over.  All of it is Spark's own
-column functions.
+Official licence texts, file headers and short notices serve as templates.  Texts are compared
+to them by the Dice coefficient over pairs of consecutive words, at every place and whatever the
+line breaks.  The best passage for a template begins and ends at words that it shares with it,
+next to words that it doesn't, so only such runs of words are compared.  A run of n pairs can't
+reach a coefficient d with a template of m pairs unless they share d / (2 - d) * m, which rules out
+most texts and templates before any run is formed.  All of it is Spark's own column functions.
 """
 
 from __future__ import annotations
 
+import pathlib
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Licence identifiers with the notices and texts that grant them.
+# Licence identifiers with the notices and texts that grant them.  Official texts and file headers are added from files.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -29,6 +33,9 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
+TEMPLATES += [(p.stem.split("_")[0], p.read_text()) for p in sorted((pathlib.Path(__file__).parent / "license_texts").glob("*.txt"))]
+# Templates of more words are ruled out by the length of a text, not by its words.
+LONG = 500
 
 
 def _words(text: Column) -> Column:
@@ -37,8 +44,8 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    """Hashes of the distinct pairs of consecutive words; a single word pairs with nothing."""
-    return F.array_distinct(F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b)))
+    """Hashes of the pairs of consecutive words; a single word pairs with nothing."""
+    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
 
 
 def telling_words(templates: list[list[str]], dice: float) -> list[str]:
@@ -57,32 +64,90 @@ def telling_words(templates: list[list[str]], dice: float) -> list[str]:
     return told
 
 
+def _may_match(text: Column, templates: list[list[str]], dice: float) -> Column:
+    """Whether a text is long enough for a long template, or has a telling word of a short one."""
+    low, out = F.lower(text), F.lit(False)
+    for word in telling_words([t for t in templates if len(t) <= LONG], dice):
+        out = out | low.contains(word)
+    for words in templates:
+        if len(words) > LONG:
+            # The shortest text that shares enough pairs: each takes at least its first word and a blank.
+            first = sorted(len(a) + 1 for a, _ in set(zip(words, words[1:])))
+            out = out | (F.length(text) >= sum(first[: int(dice / (2 - dice) * len(first))]))
+    return out
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _runs(pairs: Column, template: Column, dice: float) -> Column:
+    """Runs of a text's pairs that reach ``dice`` with a template: first and last place, pairs shared, coefficient."""
+    m = F.size(template["pairs"])
+    least = m * (dice / (2 - dice)) - 1e-9
+
+    def edges(hits: Column) -> Column:
+        """Stretches of shared pairs, each with its bounds and how many shared pairs come before them."""
+        first = F.filter(F.transform(hits, lambda x, j: F.struct(x.alias("at"), j.alias("n"))), lambda h: (h["n"] == 0) | (F.get(hits, h["n"] - 1) != h["at"] - 1))
+        last = F.filter(F.transform(hits, lambda x, j: F.struct(x.alias("at"), j.alias("n"))), lambda h: (h["n"] == F.size(hits) - 1) | (F.get(hits, h["n"] + 1) != h["at"] + 1))
+        return F.zip_with(first, last, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+    def bounds(stretches: Column) -> Column:
+        # A stretch at either end must outweigh the gap next to it, or the run is better without it.
+        def worth(s: Column, gap: Column) -> Column:
+            held = s["b"]["n"] - s["a"]["n"] + 1
+            return (held >= least) | F.coalesce((2 - dice) * held >= dice * gap, F.lit(False))
+
+        begins = F.filter(stretches, lambda s, j: worth(s, F.get(stretches, j + 1)["a"]["at"] - s["b"]["at"] - 1))
+        ends = F.filter(stretches, lambda s, j: worth(s, s["a"]["at"] - F.get(stretches, j - 1)["b"]["at"] - 1))
+        return _let(ends, lambda ends: F.flatten(F.transform(begins, lambda s: F.transform(F.filter(ends, lambda e: fits(s["a"], e["b"])), lambda e: compared(s["a"], e["b"])))))
+
+    def fits(a: Column, b: Column) -> Column:
+        return (b["n"] - a["n"] + 1 >= least) & (b["at"] - a["at"] - b["n"] + a["n"] <= m * (2 / dice - 2) + 1e-9)
+
+    def compared(a: Column, b: Column) -> Column:
+        both = F.size(F.array_intersect(F.slice(pairs, a["at"] + 1, b["at"] - a["at"] + 1), template["pairs"]))
+        other = b["at"] - a["at"] - b["n"] + a["n"]
+        return F.struct(both.alias("both"), (2 * both / (m + both + other)).alias("dice"), (a["at"] - b["at"]).alias("brevity"), template["license"].alias("license"), a["at"].alias("first"), b["at"].alias("last"))
+
+    places = F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(template["pairs"], p), i)), lambda i: i.isNotNull())
+    return F.filter(_let(_let(places, edges), bounds), lambda r: r["dice"] >= dice)
+
+
+def _best_apart(runs: Column) -> Column:
+    """The runs that share most with their template, without those that overlap a better one."""
+    best = F.sort_array(runs, asc=False)
+    overlaps = lambda r: lambda k: (k["first"] <= r["last"]) & (r["first"] <= k["last"])
+    return F.aggregate(best, F.slice(best, 1, 0), lambda kept, r: F.when(F.exists(kept, overlaps(r)), kept).otherwise(F.concat(kept, F.array(r))))
+
+
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, dice: float = 0.85) -> DataFrame:
     """The licences that each document names or quotes: doc_id, license, dice and the passage's line.
 
-    ``docs`` has doc_id and text.  A line matches its most similar template, if the coefficient
-    reaches ``dice``; ``line`` counts from 1 and is 0 where the text as a whole matches.  Of equal
-    coefficients the licence last in the alphabet holds.  Null and empty texts match nothing.
+    ``docs`` has doc_id and text.  A passage may lie anywhere in a text, within a line or over
+    several, and matches if its coefficient with a template reaches ``dice``.  Where passages
+    overlap, the one that shares most words with its template holds, and of equal ones the licence
+    last in the alphabet.  ``line`` is where the passage begins, counted from 1, or 0 where it
+    makes up a whole text of several lines.  Null and empty texts match nothing.
     """
     templates = templates or TEMPLATES
-    spark = docs.sparkSession
-    known = spark.createDataFrame(templates, "license string, text string").select("license", _words(F.col("text")).alias("words"), _pairs(_words(F.col("text"))).alias("pairs")).collect()
-    low, may_match = F.lower("text"), F.lit(False)
-    for word in telling_words([k.words for k in known], dice):
-        may_match = may_match | low.contains(word)
-    docs = docs.where(may_match)
+    known = docs.sparkSession.createDataFrame(templates, "license string, text string").select("license", _words(F.col("text")).alias("words"))
+    may_match = _may_match(F.col("text"), [k.words for k in known.collect()], dice)
+    known = known.select("license", F.array_distinct(_pairs(F.col("words"))).alias("pairs"))
+    known = known.agg(F.collect_list(F.struct("license", "pairs")).alias("known"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("known_pairs"))
+    found = docs.where(may_match).select(F.col("doc_id").cast("long").alias("doc_id"), "text", _pairs(_words(F.col("text"))).alias("pairs"))
+    found = found.crossJoin(F.broadcast(known)).withColumn("shared", F.array_intersect("pairs", "known_pairs"))
+    enough = lambda k: F.size(F.array_intersect("shared", k["pairs"])) >= F.size(k["pairs"]) * (dice / (2 - dice)) - 1e-9
+    long_enough = lambda k: F.size("shared") >= F.size(k["pairs"]) * (dice / (2 - dice)) - 1e-9
+    likely = F.filter("known", lambda k: F.when(long_enough(k), enough(k)).otherwise(False))
+    runs = F.flatten(F.transform(likely, lambda k: _runs(F.col("pairs"), k, dice)))
+    found = found.select("doc_id", "text", F.size("pairs").alias("n"), F.explode(_let(runs, _best_apart)).alias("run"))
+    # Words before the end of each line; a passage begins in the first line that ends behind its first word.
     lines = F.split("text", "\n", -1)
-    # A text of one line is that line.
-    passages = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.concat(F.array(F.lit("")), lines))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(passages).alias("line", "passage")).select("doc_id", "line", _words(F.col("passage")).alias("words"))
-    # Pairs may repeat, so words bound their number from above only; short passages go first.
-    least = min(len(k.pairs) for k in known) * dice / (2 - dice)
-    found = found.where(F.size("words") > least).select("doc_id", "line", _pairs(F.col("words")).alias("pairs"))
-    n, scores = F.size("pairs"), []
-    for name, _, pairs in known:
-        m = len(pairs)
-        both = F.size(F.array_intersect("pairs", F.array(*[F.lit(p) for p in pairs])))
-        fits = F.least(n, F.lit(m)) * 2 >= dice * (n + m)
-        scores.append(F.when(fits, F.struct((2 * both / (n + m)).alias("dice"), F.lit(name).alias("license"))))
-    best = F.greatest(*scores)
-    return found.select("doc_id", best.alias("best"), "line").where(F.col("best.dice") >= dice).select("doc_id", "best.license", "best.dice", "line")
+    sizes = F.transform(lines, lambda l: F.size(F.filter(_words(l), lambda w: w != "")))
+    start = F.struct(F.lit(0).alias("words"), F.lit(1).alias("line"))
+    step = lambda s, n: F.struct((s["words"] + n).alias("words"), (s["line"] + (s["words"] + n <= F.col("run.first")).cast("int")).alias("line"))
+    line = F.aggregate(sizes, start, step)["line"]
+    whole = (F.size(lines) > 1) & (F.col("run.first") == 0) & (F.col("run.last") == F.col("n") - 1)
+    return found.select("doc_id", "run.license", "run.dice", F.when(whole, 0).otherwise(line).alias("line"))
