@@ -62,16 +62,13 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["term", "docs"])
 
 
-def inverse_frequencies(docs: DataFrame, max_docs: int = 20_000) -> np.ndarray:
-    """IDF weight of each hashed term, from about ``max_docs`` documents drawn by a hash of their ids."""
-    count = docs.count()
-    share = min(1.0, max_docs / max(1, count))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = drawn.select(F.col("text").cast("binary").alias("text")).mapInArrow(_frequencies, "term long, docs long")
+def inverse_frequencies(docs: DataFrame) -> np.ndarray:
+    """IDF weight of each hashed term, from all documents."""
+    rows = docs.select("text").mapInArrow(_frequencies, "term long, docs long")
     out = np.zeros(1 << TERM_BITS)
     term, n = rows.groupBy("term").agg(F.sum("docs")).toArrow().columns
     out[term.to_numpy()] = n.to_numpy()
-    return np.log((1 + share * count) / (0.5 + out)).clip(0.1).astype(np.float32)
+    return np.log((1 + docs.count()) / (0.5 + out)).clip(0.1).astype(np.float32)
 
 
 def _product(idf: np.ndarray, place: np.ndarray, basis: np.ndarray) -> Callable:
