@@ -1,23 +1,29 @@
 """Jobs over a folder of corpus tables: each applies one operator to a whole table.
 
 Tables: documents (doc_id, text, lang, source), pages (page_id, url), benchmark (item_id,
-text) and labels (doc_id, toxic).
+text), labels (doc_id, toxic) and embeddings (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.llm import mixing, toxicity
 from tripstack.llm.benchmark_leaks import find_leaks
+from tripstack.llm.fill_in_middle import fill_in_middle, restored
 from tripstack.llm.fingerprints import fingerprint
 from tripstack.llm.language_model import score_texts
 from tripstack.llm.licenses import find_licenses
 from tripstack.llm.repeated_passages import remove_repeats
 from tripstack.llm.similarity_join import similar_groups
+from tripstack.llm.tables import saved
 from tripstack.llm.token_counts import count_tokens
 from tripstack.llm.url_filter import judge_urls
+from tripstack.llm.vector_codes import compress
+from tripstack.operators.joins import small_side
 
 URL_RULES = [
     ("org/", "allow"),
@@ -96,3 +102,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = F.col("score")
     held_out = toxicity.id_remainder("doc_id", 5) == 0
     return toxicity.score(docs, weights).select("row.doc_id", "score").select("doc_id", held_out.alias("held_out"), score, (score >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's short code and error, the error of all vectors with its label, and a digest of the codebooks."""
+    coded, books = compress(_table(spark, folder, "embeddings"))
+    coded = saved(coded.select("row.vec_id", "row.label", "code", "error"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(small_side(by_label), F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-middle training, with digests of the new and the restored text."""
+    made = fill_in_middle(_table(spark, folder, "documents"))
+    back = restored(F.col("output"), F.col("form"))
+    return made.select("rest.doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
