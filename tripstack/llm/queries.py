@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstack.llm import mixing, toxicity
 from tripstack.llm.benchmark_leaks import find_leaks
+from tripstack.llm.byte_repeats import remove_repeated_bytes
 from tripstack.llm.fill_in_middle import fill_in_middle, restored
 from tripstack.llm.fingerprints import fingerprint
 from tripstack.llm.language_model import score_texts
@@ -113,6 +114,12 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return coded.join(small_side(by_label), F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
 
 
+def byte_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size, the bytes removed because the corpus holds them earlier, and a digest of what is left."""
+    found = remove_repeated_bytes(_table(spark, folder, "documents"))
+    return found.select("rest.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
     """How every document is rearranged for fill-in-middle training, with digests of the new and the restored text."""
     made = fill_in_middle(_table(spark, folder, "documents"))
