@@ -130,6 +130,66 @@ def test_late_row_within_delay_counts_and_beyond_fails(spark, scratch):
         J.hourly_driver_tips(spark, src.path, f"{scratch}/t", max_delay="1 hour", max_files_per_trigger=1)
 
 
+@pytest.mark.parametrize("after", [0, 6])
+def test_late_row_fails_every_later_call(spark, scratch, after):
+    """Also when more batches follow than Spark keeps progress for."""
+    src = Folder(spark, f"{scratch}/fares", FARES)
+    src.deliver(fare_rows([(1, 1, "03:00", 2)]))
+    src.deliver(fare_rows([(2, 2, "08:00", 2)]))
+    run = lambda: J.hourly_driver_tips(spark, src.path, f"{scratch}/t", max_delay="1 hour", max_files_per_trigger=1)
+    assert collect(run(), "driver_id") == [(1,)]
+    src.deliver(fare_rows([(3, 3, "01:00", 3)]))  # too late
+    for k in range(after):
+        src.deliver(fare_rows([(10 + k, 4, "08:30", 1)]))
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 3)
+    try:
+        for _ in range(3):
+            with pytest.raises(LateRowsError, match="1 rows"):
+                run()
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+
+
+def test_batch_without_a_count_of_late_rows_fails(spark, scratch):
+    """As after a stop between the end of a batch and its count."""
+    src = Folder(spark, f"{scratch}/fares", FARES)
+    run = lambda: J.hourly_driver_tips(spark, src.path, f"{scratch}/t", max_delay="1 hour", max_files_per_trigger=1)
+    src.deliver(fare_rows([(1, 1, "03:00", 2)]))
+    run()
+    kept = set(os.listdir(f"{scratch}/t/checkpoint-late-rows"))
+    src.deliver(fare_rows([(2, 2, "08:00", 2)]))
+    run()
+    record = f"{scratch}/t/checkpoint-late-rows"
+    for name in kept:
+        open(f"{record}/{name}", "w").close()
+    for name in set(os.listdir(record)) - kept:
+        os.remove(f"{record}/{name}")
+    src.deliver(fare_rows([(3, 2, "08:10", 2)]))
+    with pytest.raises(LateRowsError):
+        run()
+
+
+def test_paired_rows_leave_the_state(spark, scratch):
+    rides, fares = Folder(spark, f"{scratch}/rides", RIDES), Folder(spark, f"{scratch}/fares", FARES)
+    place = (-73.9, 40.7, -73.8, 40.8)
+    run = lambda: J.rides_with_fares(spark, rides.path, fares.path, f"{scratch}/out")
+    rides.deliver(ride_rows([(1, True, "08:00", *place), (2, True, "08:01", *place)]))
+    fares.deliver(fare_rows([(3, 1, "08:00", 1)]))
+    assert run().count() == 0
+    rides.deliver(ride_rows([(1, True, "08:00", *place), (3, True, "00:00", *place)]))  # a copy, and a late ride
+    fares.deliver(fare_rows([(1, 1, "08:02", 0.1), (1, 1, "08:02", 0.1)]))
+    run()
+    fares.deliver(fare_rows([(1, 1, "08:02", 0.1)]))  # a copy after the match
+    found = {r.ride_id: r for r in run().collect()}
+    assert found.keys() == {1, 3} and run().count() == 2
+    fare, ride = fares_df(spark, [(1, 1, "08:02", 0.1)]).first(), rides_df(spark, [(1, True, "08:00", *place)]).first()
+    assert (found[1].tip, found[1].fare_event_time, found[1].ride_event_time, found[1].end_lat) == (fare.tip, fare.event_time, ride.event_time, ride.end_lat)
+    state = spark.read.format("statestore").load(f"{scratch}/out/checkpoint").selectExpr("key.*", "value.*").collect()
+    rows = {r[0]: str(r[1:]) for r in state}
+    assert rows.keys() == {1, 2, 3} and "passenger_cnt" in rows[2] and all("_" not in rows[k] for k in (1, 3))
+
+
 def test_jobs_without_a_delay_count_rows_of_any_age(spark, scratch):
     src = Folder(spark, f"{scratch}/rides", RIDES)
     place = (-73.9, 40.7, -73.9, 40.7)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tripstack.functions.geo import CITY_BOX, Box
 from tripstack.functions.money import cents
 from tripstack.functions.timecols import epoch_millis
+from tripstack.streaming.pairing import pair_once
+
 
 def with_event_time(events: DataFrame, delay: str, column: str = "event_time") -> DataFrame:
     """Declare ``column`` as event time with ``delay`` of tolerated disorder (no-op on batch input)."""
@@ -93,12 +95,16 @@ def drivers_per_hour(fares: DataFrame, size: str = "1 hour", rsd: float = 0.01)
     ).select(F.col("w.start").alias("window_start"), "drivers")
 
 
+def _with_partner(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Both sides' columns for each ride_id; a stream forgets the rows it has paired."""
+    return pair_once(left, right, "ride_id") if left.isStreaming else left.join(right, "ride_id")
+
+
 def ride_durations(starts: DataFrame, ends: DataFrame) -> DataFrame:
     """Rides with both events: ride_id, driver_id, start_event_time, end_event_time, seconds."""
     s = starts.select("ride_id", "driver_id", F.col("event_time").alias("start_event_time"))
-    e = ends.select(F.col("ride_id").alias("end_ride_id"), F.col("event_time").alias("end_event_time"))
-    j = s.join(e, F.col("ride_id") == F.col("end_ride_id"), "inner")
-    return j.select(
+    e = ends.select("ride_id", F.col("event_time").alias("end_event_time"))
+    return _with_partner(s, e).select(
         "ride_id",
         "driver_id",
         "start_event_time",
@@ -128,12 +134,8 @@ def rides_with_fares(starts: DataFrame, fares: DataFrame) -> DataFrame:
         "ride_id", F.col("event_time").alias("ride_event_time"), "start_lon", "start_lat", "end_lon",
         "end_lat", "passenger_cnt", "taxi_id", "driver_id",
     )
-    f = fares.select(
-        F.col("ride_id").alias("fare_ride_id"), F.col("event_time").alias("fare_event_time"),
-        "payment_type", "tip", "tolls", "total_fare",
-    )
-    j = r.join(f, F.col("ride_id") == F.col("fare_ride_id"), "inner")
-    return j.drop("fare_ride_id")
+    f = fares.select("ride_id", F.col("event_time").alias("fare_event_time"), "payment_type", "tip", "tolls", "total_fare")
+    return _with_partner(r, f)
 
 
 def reconcile(starts: DataFrame, fares: DataFrame, tolerance: str = "60 seconds") -> DataFrame:

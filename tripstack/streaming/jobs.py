@@ -3,7 +3,9 @@ result table as read back from the sink.
 
 ``max_delay`` bounds how far an event may lie behind the newest one read before it.  It
 has no default, since only the feed's owner knows it; a job fails if a later row comes.
-Jobs without it keep their state for good and count rows however late they are.  Further
+The failure lasts: the row is lost to
+the output folder, so every later call with that folder fails too.  Jobs without ``max_delay`` count rows
+however late they are.  Further
 arguments choose how the source is read: ``fmt``, and ``max_files_per_trigger`` to bound a
 micro-batch (see ``runner.read_event_stream``)."""
 
@@ -110,15 +112,14 @@ def driver_shifts(spark: SparkSession, rides_src: str, out_dir: str, max_delay:
 
 def ride_durations(spark: SparkSession, rides_src: str, out_dir: str, **source) -> DataFrame:
     """Seconds between the start and end event of every ride having both."""
-    rides = R.drop_repeats(read_event_stream(spark, rides_src, RIDES, **source), ["ride_id", "is_start"])
+    rides = read_event_stream(spark, rides_src, RIDES, **source)
     return _run(R.ride_durations(R.ride_starts(rides), rides.where(~F.col("is_start"))), out_dir)
 
 
 def rides_with_fares(spark: SparkSession, rides_src: str, fares_src: str, out_dir: str, **source) -> DataFrame:
     """Ride starts paired with their fares, with no time limit between the two."""
-    starts = R.ride_starts(R.drop_repeats(read_event_stream(spark, rides_src, RIDES, **source), ["ride_id", "is_start"]))
-    fares = R.drop_repeats(read_event_stream(spark, fares_src, FARES, **source), ["ride_id"])
-    return _run(R.rides_with_fares(starts, fares), out_dir)
+    starts = R.ride_starts(read_event_stream(spark, rides_src, RIDES, **source))
+    return _run(R.rides_with_fares(starts, read_event_stream(spark, fares_src, FARES, **source)), out_dir)
 
 
 def reconcile_rides_fares(
