@@ -8,21 +8,24 @@ from pyspark.sql import SparkSession
 
 from tripstack.schemas import FARES, RIDES
 
+# Bike 7 has six trips, listed out of order, and the most time; bike 31 has the higher id.  Trip 43
+# takes a minute over three hours and trip 47 three hours exactly, whatever their durations say.
 TRIP_CSV = """trip_id,duration,start_date,start_station,start_terminal,end_date,end_station,end_terminal,bike_id,subscription_type,zip_code
-105,601,5/9/2013 10:00,Alder,11,5/9/2013 10:10,Elm,15,20,Subscriber,10001
-104,2400,5/8/2013 9:30,Alder,11,5/8/2013 10:10,Alder,11,20,Customer,10002
-103,905,5/7/2013 8:00,Birch,12,5/7/2013 8:16,Fir,16,20,Subscriber,10003
-102,1500,5/6/2013 7:45,Cedar,13,5/6/2013 8:10,Birch,12,20,Subscriber,10004
-101,130,5/5/2013 7:00,Cedar,13,5/5/2013 7:03,Gorse,17,20,Subscriber,10005
-1,10800,4/1/2013 9:5,Birch,12,4/1/2013 12:5,Alder,11,10,Customer,
-2,10860,4/2/2013 9:00,Birch,12,4/2/2013 12:01,Alder,11,10,Customer,00501
+41,50,6/2/2014 6:10,Harbour,3,6/2/2014 6:11,Observatory,5,7,Customer,
+42,75,6/2/2014 5:55,Harbour,3,6/2/2014 5:57,Zoo,99,7,Customer,nil
+43,20000,6/3/2014 12:00,Observatory,5,6/3/2014 15:01,Harbour,3,7,Subscriber,4021
+44,90,6/3/2014 18:00,Harbour,3,6/3/2014 18:02,Mill Lane,4,7,Subscriber,4021
+45,80,6/4/2014 9:5,Mill Lane,4,6/4/2014 9:6,Mill Lane,4,7,Subscriber,4021
+46,70,6/1/2014 23:59,Mill Lane,4,6/2/2014 0:01,Harbour,3,7,Customer,
+47,9999,6/5/2014 10:00,Mill Lane,4,6/5/2014 13:00,Harbour,3,31,Subscriber,00777
+48,1,6/5/2014 9:00,Observatory,5,6/5/2014 9:00,Zoo,99,31,Subscriber,00777
 """
 
-# Stations at a latitude where planar and great-circle rankings disagree.
+# So far north that a degree of longitude is short: the pair farthest apart in degrees isn't so in km.
 STATION_CSV = """station_id,name,lat,lon,dock_count,landmark,installation
-11,Alder,60.0,0.0,15,North,4/1/2013
-12,Birch,60.0,3.0,19,North,4/2/2013
-13,Cedar,62.0,1.0,19,North,4/3/2013
+3,Harbour,70.0,20.0,11,Coast,3/9/2014
+4,Mill Lane,70.0,24.0,23,Coast,3/10/2014
+5,Observatory,72.5,21.0,27,Hills,2014-03-11
 """
 
 LANGUAGE_LINES = ["name,link", "Java,u1", "Python,u2", "C++,u3", "JAVA,u4", "Ruby,u5,", "Go,", "Bad,name,u6"]

@@ -73,13 +73,13 @@ def test_station_rank_matches_power_iteration(spark, sf001, con):
 
 def test_late_event_audit_against_running_max(spark, sf001):
     got = taxi.late_event_audit(spark, sf001).toPandas()
-    for stream, table in (("rides", "taxi_rides"), ("fares", "taxi_fares")):
-        pdf = read_table(spark, sf001, table).select("ride_id", "event_time").toPandas()
-        t = pdf["event_time"].map(lambda x: x.timestamp()).to_numpy()
-        prior = np.maximum.accumulate(np.concatenate([[-np.inf], t[:-1]]))
-        behind = prior - t
-        want = sorted(pdf["ride_id"].to_numpy()[behind > 60].tolist())
-        assert sorted(got[got["stream"] == stream]["ride_id"].tolist()) == want
+    arrivals = read_table(spark, sf001, "taxi_arrivals").toPandas().sort_values(["arrived_at", "arrival_id"])
+    for feed, rows in arrivals.groupby("feed"):
+        t = rows["event_time"].map(lambda x: x.timestamp()).to_numpy()
+        behind = np.maximum.accumulate(np.concatenate([[-np.inf], t[:-1]])) - t
+        late = got[got["feed"] == feed]
+        assert len(late) and sorted(late["ride_id"]) == sorted(rows["ride_id"].to_numpy()[behind > 60])
+        assert sorted(late["behind_seconds"]) == pytest.approx(sorted(behind[behind > 60]))
 
 
 def test_pickup_zones_assign_every_inside_start(spark, sf001, con):
@@ -219,38 +219,6 @@ def test_uncommitted_files_are_not_read(spark, scratch):
     assert _rows(table) == [(1, "a"), (2, "c")]
 
 
-def test_late_events_follow_file_and_row_order(spark, scratch):
-    import datetime as dt
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    from tripstack.operators.arrival import late_events
-
-    rng = np.random.default_rng(5)
-    base = dt.datetime(2013, 1, 1, tzinfo=dt.timezone.utc)
-    expected_rows, offset = [], 0
-    # Files of different sizes, so packing splits by size would reorder them.
-    for name, n in (("a.parquet", 500), ("b.parquet", 4000), ("c.parquet", 1500)):
-        secs = np.arange(offset, offset + n) * 10 + rng.integers(-30, 30, n)
-        secs[rng.random(n) < 0.02] -= 3000  # a few events far behind
-        ids = np.arange(offset, offset + n)
-        times = pa.array([base + dt.timedelta(seconds=int(s)) for s in secs], pa.timestamp("us", tz="UTC"))
-        t = pa.table({"ride_id": ids, "event_time": times})
-        pq.write_table(t, f"{scratch}/{name}", row_group_size=200)
-        expected_rows += list(zip(ids.tolist(), secs.tolist()))
-        offset += n
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    try:
-        got = late_events(spark.read.parquet(scratch), "rides", 60).select("ride_id").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    secs = np.array([s for _, s in expected_rows], dtype=float)
-    prior = np.maximum.accumulate(np.concatenate([[-np.inf], secs[:-1]]))
-    want = sorted(i for (i, _), late in zip(expected_rows, prior - secs > 60) if late)
-    assert want and sorted(r[0] for r in got) == want
-
-
 def test_merge_after_a_stopped_commit_record(spark, scratch):
     schema = "trip_id bigint, v string"
     table = KeyedParquetTable(spark, f"{scratch}/t", "trip_id", buckets=4)

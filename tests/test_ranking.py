@@ -22,6 +22,12 @@ def test_sequence_matches_row_number(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_sequence_needs_one_shuffle_of_the_rows(spark):
+    plan = sequence_within(_data(spark), "g", ["t", "id"], parts=7)._jdf.queryExecution().executedPlan().toString()
+    rows = plan.split("BroadcastExchange")[0]  # the other side has a row for each slice of a group
+    assert "BroadcastHashJoin" in rows and "Exchange hashpartitioning" not in rows and "Window" not in rows
+
+
 def test_previous_matches_lag(spark):
     df = _data(spark)
     got = with_previous(df, "g", ["t", "id"], ["id", "t"], parts=7).select("id", "prev_id", "prev_t")

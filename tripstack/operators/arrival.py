@@ -1,4 +1,4 @@
-"""Arrival-order audits: how far behind the newest event time each event arrives."""
+"""Arrival audits: how far behind the newest event time each event arrives."""
 
 from __future__ import annotations
 
@@ -8,41 +8,24 @@ from pyspark.sql import functions as F
 from tripstack.operators.joins import small_side
 
 
-def late_events(events: DataFrame, stream: str, threshold_seconds: int = 60) -> DataFrame:
-    """Events arriving more than ``threshold_seconds`` behind the newest event time seen
-    before them, in arrival order.
+def late_events(arrivals: DataFrame, threshold_seconds: int = 60, slice_length: str = "1 minute") -> DataFrame:
+    """Events arriving more than ``threshold_seconds`` behind the newest event time that their feed had before.
 
-    ``events`` is a Parquet table read straight from storage whose rows are stored in
-    arrival order: files in path order, rows in file order.  That position is taken
-    from the file metadata (path and row index), so it does not depend on how the scan
-    is split or scheduled.
-
-    The running maximum is computed without funnelling rows into one task: each scan
-    split of a file is a chunk of consecutive arrivals, each chunk computes its own
-    running maximum, and the maxima of all earlier chunks (one row per chunk) are
-    carried in through a small prefix table.
-    Output: stream, ride_id, event_time, newest_before, behind_seconds, file, row_index.
+    ``arrivals`` has feed, arrived_at, arrival_id, event_time, ride_id and is_start.  Events arrive in the order of
+    arrived_at, then arrival_id.  Each ``slice_length`` of arrivals finds its own newest times, and a small table
+    of the slices' maxima carries in those from before, so that no feed has to pass through one task.
+    Output: feed, ride_id, is_start, event_time, arrived_at, newest_before, behind_seconds.
     """
-    pos = events.select(
-        "ride_id",
-        "event_time",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.row_index").alias("row_index"),
-    )
-    in_chunk = Window.partitionBy("file", "block").orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
-    local = pos.withColumn("local_max", F.max("event_time").over(in_chunk))
-    chunk_max = pos.groupBy("file", "block").agg(F.max("event_time").alias("chunk_max"))
-    # One row per scan split: a few per GB of input, so one task orders them all.
-    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = small_side(chunk_max.select("file", "block", F.max("chunk_max").over(earlier).alias("prior_max")))
-    newest = F.greatest(F.col("local_max"), F.col("prior_max"))
-    behind = (F.unix_micros(newest) - F.unix_micros("event_time")) / 1e6
+    sliced = arrivals.withColumn("_slice", F.window("arrived_at", slice_length)["start"])
+    within = Window.partitionBy("feed", "_slice").orderBy("arrived_at", "arrival_id").rowsBetween(Window.unboundedPreceding, -1)
+    newest = sliced.groupBy("feed", "_slice").agg(F.max("event_time").alias("_max"))
+    earlier = Window.partitionBy("feed").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prior = newest.select("feed", "_slice", F.max("_max").over(earlier).alias("_prior"))
+    behind = (F.unix_micros("newest_before") - F.unix_micros("event_time")) / 1e6
     return (
-        local.join(prefix, ["file", "block"])
-        .select(
-            F.lit(stream).alias("stream"), "ride_id", "event_time", newest.alias("newest_before"),
-            behind.alias("behind_seconds"), "file", "row_index",
-        )
+        sliced.withColumn("_own", F.max("event_time").over(within))
+        .join(small_side(prior), ["feed", "_slice"])
+        .select("feed", "ride_id", "is_start", "event_time", "arrived_at", F.greatest("_own", "_prior").alias("newest_before"))
+        .withColumn("behind_seconds", behind)
         .where(F.col("behind_seconds") > threshold_seconds)
     )

@@ -3,7 +3,7 @@
 A window partitioned by the group sends each whole group to one task, so one hot
 key (a busy station, a heavily used bike) would serialise the job.  Here rows are
 range-partitioned on (group, order): a hot group is split across many partitions
-by its order keys.  Each (partition, group) slice is numbered locally, and a
+by its order keys.  Each (partition, group) slice is numbered on its own, and a
 small table with one row per slice (at most partitions + groups rows) carries the
 counts and last rows of earlier slices into the next ones.
 """
@@ -35,15 +35,19 @@ def sequence_within(
     df: DataFrame, group: str, order: list[str], name: str = "seq", parts: int | None = None
 ) -> DataFrame:
     """Adds ``name``: 1, 2, ... within each ``group`` in ``order`` (which must be unique per group)."""
-    sliced = _sliced(df, group, order, parts)
-    local = sliced.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_slice", group).orderBy(*order))
-    )
-    counts = sliced.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"))
+    parts = parts or _parts(df.sparkSession)
+    keys = [F.col(group), *[F.col(c) for c in order]]
+    # Row ids count up within a partition, so in sorted partitions they give each row's place.
+    placed = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_slice", F.shiftright("_id", 33))
+    counts = placed.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_slice", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = local.join(small_side(offsets), ["_slice", group])
-    return out.withColumn(name, (F.col("_rn") + F.col("_off")).cast("bigint")).drop("_slice", "_rn", "_off")
+    offsets = counts.select(
+        "_slice", F.col(group).alias("_group"), (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_off")
+    )
+    same = (placed["_slice"] == offsets["_slice"]) & F.col(group).eqNullSafe(F.col("_group"))
+    out = placed.join(small_side(offsets), same)
+    return out.select(*df.columns, (F.col("_id") + F.col("_off")).alias(name))
 
 
 def with_previous(

@@ -19,6 +19,15 @@ from tripstack.schemas import POST_ATTRIBUTES
 COMPLETE_ROW = r'^\s*<row(\s+[A-Za-z_:][-A-Za-z0-9_.:]*+\s*+=\s*+"[^"<]*+")*+\s*/>\s*$'
 ROW_START = r"^\s*<row"
 
+# Characters that XML 1.0 forbids, as they are or as references: control characters other than tab,
+# line feed and carriage return, surrogates, U+FFFE, U+FFFF, and numbers past U+10FFFF.
+FORBIDDEN = (
+    r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+    r"|&#x0*+(?:[0-8bBcCeEfF]?|1[0-9a-fA-F]|[dD][89a-fA-F][0-9a-fA-F]{2}|[fF]{3}[eEfF]|1[1-9a-fA-F][0-9a-fA-F]{4}|[2-9a-fA-F][0-9a-fA-F]{5}|[0-9a-fA-F]{7,});"
+    r"|&#0*+(?:[0-8]?|1[124-9]|2[0-9]|3[01]|5529[6-9]|55[3-9][0-9]{2}|56[0-9]{3}|57[0-2][0-9]{2}|573[0-3][0-9]|5734[0-3]|6553[45]"
+    r"|11141(?:1[2-9]|[2-9][0-9])|1114[2-9][0-9]{2}|111[5-9][0-9]{3}|11[2-9][0-9]{4}|1[2-9][0-9]{5}|[2-9][0-9]{6}|[0-9]{8,});"
+)
+
 # Columns of a typed post, with the attribute each comes from and its type.
 POST_COLUMNS = {
     "post_id": ("Id", "bigint"),
@@ -48,12 +57,17 @@ def element_schema(attributes: list[str] | None = None) -> StructType:
     return StructType([StructField(f"_{name}", StringType()) for name in names])
 
 
+def _parsed(attributes: list[str] | None = None) -> Column:
+    """The line's ``attributes``.  One forbidden character would cost the post all of them, so each becomes U+FFFD."""
+    return F.from_xml(F.regexp_replace("line", FORBIDDEN, "\ufffd"), element_schema(attributes), {"ignoreSurroundingSpaces": "false"})
+
+
 def post_elements(lines: DataFrame, attributes: list[str] | None = None) -> DataFrame:
     """Complete row lines with the parsed ``attributes`` in struct ``x`` (all text).
 
     Naming only the attributes a job needs keeps the parsed struct small.
     """
-    return lines.where(is_complete_row()).withColumn("x", F.from_xml("line", element_schema(attributes), {"ignoreSurroundingSpaces": "false"}))
+    return lines.where(is_complete_row()).withColumn("x", _parsed(attributes))
 
 
 def first_by_id(posts: DataFrame, order: str = "line_id") -> DataFrame:
@@ -96,7 +110,7 @@ def tag_rows(lines: DataFrame) -> DataFrame:
 
     ``broken`` marks lines that are cut off; their other attributes are null.
     """
-    element = F.from_xml("line", element_schema(["Id", "CreationDate", "Tags"]), {"ignoreSurroundingSpaces": "false"})
+    element = _parsed(["Id", "CreationDate", "Tags"])
     return (
         lines.where(F.col("line").rlike(ROW_START))
         .select("file_name", "line_id", "line", is_complete_row().alias("complete"))
