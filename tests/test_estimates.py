@@ -1,5 +1,6 @@
 """Jobs whose output is not fixed by SQL, checked against brute-force versions."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -93,6 +94,30 @@ def test_pickup_zones_assign_every_inside_start(spark, sf001, con):
     assert {r["zone"] for r in z.select("zone").distinct().collect()} <= set(range(8))
 
 
+def _demand_errors(trips, out):
+    """The forecast's error and that of each terminal's daily mean, over August 2015."""
+    found = bikes._forecast(trips, "2015-08-01", out).toPandas()
+    rows = trips.select("start_terminal", F.to_date("start_date").alias("day")).toPandas()
+    known = rows[rows["day"] < dt.date(2015, 8, 1)]
+    mean = known["start_terminal"].value_counts() / (dt.date(2015, 8, 1) - known["day"].min()).days
+    assert len(found) == 31 * len(mean) and (found["predicted_trips"] >= 0).all()
+    demand = rows.groupby(["start_terminal", "day"]).size()
+    actual = np.array([demand.get(cell, 0) for cell in zip(found["terminal"], found["day"])])
+    rmse = lambda guess: float(np.sqrt(np.mean((actual - np.asarray(guess)) ** 2)))
+    return rmse(found["predicted_trips"]), rmse(mean.loc[found["terminal"]])
+
+
+def test_demand_forecast_learns_the_week(spark, sf001, scratch):
+    trips = read_table(spark, sf001, "bike_trips").dropDuplicates(["trip_id"]).select("trip_id", "start_terminal", "start_date")
+    error, plain = _demand_errors(trips, f"{scratch}/a")
+    assert error <= 1.02 * plain
+    saved = spark.read.parquet(f"{scratch}/a/metrics").first()
+    assert (saved.rmse, saved.mean_rmse) == (pytest.approx(error), pytest.approx(plain))
+    working_days = trips.where(F.weekday("start_date") < 5).withColumn("start_terminal", F.lit(1).cast("long"))
+    error, plain = _demand_errors(working_days, f"{scratch}/b")
+    assert error <= 0.85 * plain
+
+
 def test_trip_duration_model_outputs(spark, sf001, scratch, con):
     pred = bikes.trip_duration_model(spark, sf001, scratch)
     want = con.execute("SELECT count(DISTINCT trip_id) FROM bike_trips WHERE trip_id % 10 = 0").fetchone()[0]

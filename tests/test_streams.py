@@ -217,6 +217,18 @@ def test_dedupe_and_durations(spark, scratch):
     assert collect(d, "ride_id", "seconds") == [(7, 1200.0)]
 
 
+def test_shortages(spark, scratch):
+    a, b, out = (-73.99, 40.75), (-73.91, 40.71), (-75.0, 40.7)
+    src = Folder(spark, f"{scratch}/rides", RIDES)
+    src.deliver(ride_rows([(1, True, "00:14", *a, *b), (2, True, "00:15", *a, *b), (3, True, "00:20", *b, *a), (4, True, "00:20", *out, *a)]))
+    src.deliver(ride_rows([(1, True, "00:14", *a, *b), (1, False, "00:40", *a, *b), (3, False, "01:10", *b, *a), (-1, True, SENTINEL_TIME, *a, *b)]))
+    found = J.taxi_shortages(spark, src.path, f"{scratch}/s", max_delay="1 hour")
+    cells = {(-3700, 2037): "a", (-3696, 2035): "b"}
+    at = lambda r: (r.window_end.hour * 60 + r.window_end.minute, r.rank, cells[r.cell_x, r.cell_y], r.pickups, r.dropoffs)
+    got = sorted(at(r) for r in found.where("window_end < '2024-01-01 08:00'").collect())
+    assert got == [(15, 1, "a", 1, 0), (30, 1, "a", 2, 0), (30, 2, "b", 1, 0), (45, 1, "a", 2, 0), (60, 1, "a", 2, 0)]
+
+
 def test_shifts_split_after_more_than_gap(spark, scratch):
     src = Folder(spark, f"{scratch}/rides", RIDES)
     times = ["00:00", "00:30", "01:00", "01:30:01", "02:00"]

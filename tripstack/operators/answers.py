@@ -57,3 +57,33 @@ def top_answerers(posts: DataFrame, languages: DataFrame, k: int = 10) -> DataFr
     )
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("score"), "user_id"))
     return totals.withColumn("rank", rank).where(F.col("rank") <= k).select("language", "rank", "user_id", "answers", "score")
+
+
+def community(posts: DataFrame, languages: DataFrame, first: int = 2010, last: int = 2020) -> DataFrame:
+    """Per year and language: users who asked or answered about it, newcomers to it, those of them who came
+    from another language, and those who stayed from the year before.
+
+    Earlier years count as history.  Activity is reduced to a row for each user, language and year, and
+    both windows work on one user's rows.
+    """
+    about = question_languages(posts, languages).select("post_id", "language")
+    own = posts.where(F.col("post_type_id") == QUESTION).withColumn("about_id", F.col("post_id"))
+    answers = posts.where(F.col("post_type_id") == ANSWER).withColumn("about_id", F.col("parent_id"))
+    signed = own.union(answers).where(F.col("creation_date").isNotNull() & F.col("owner_user_id").isNotNull()).select(
+        F.col("about_id").alias("post_id"), F.col("owner_user_id").alias("user_id"), F.year("creation_date").alias("year")
+    )
+    active = signed.join(about, "post_id").select("user_id", "language", "year").distinct()
+    before = F.lag("year").over(Window.partitionBy("user_id", "language").orderBy("year"))
+    known = (
+        active.repartition("user_id")
+        .withColumn("began", F.min("year").over(Window.partitionBy("user_id")))
+        .withColumn("before", before)
+        .where(F.col("year").between(first, last))
+    )
+    new = F.col("before").isNull()
+    return known.groupBy("year", "language").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(new).alias("newcomers"),
+        F.count_if(new & (F.col("began") < F.col("year"))).alias("switched"),
+        F.count_if(F.col("before") == F.col("year") - 1).alias("kept"),
+    )

@@ -340,3 +340,25 @@ def hourly_report(rides: DataFrame, fares: DataFrame, box: Box = CITY_BOX) -> Da
         F.col("top.driver_id").alias("top_driver_id"),
         F.col("top.tips").alias("top_tips"),
     )
+
+
+def shortages(rides: DataFrame, box: Box = CITY_BOX, cells_per_degree: int = 50, k: int = 10) -> DataFrame:
+    """For each hour that ends at a quarter of an hour, the ``k`` cells where most more rides began than ended.
+
+    Output: window_end, rank, cell_x, cell_y, pickups, dropoffs.  Cells without such a surplus are left
+    out.  The second aggregation holds a row for each cell of ``box`` at most; on a stream it gives each
+    window once, when the watermark closes it.
+    """
+    start = F.col("is_start")
+    lon, lat = (F.when(start, F.col(f"start_{c}")).otherwise(F.col(f"end_{c}")) for c in ("lon", "lat"))
+    places = rides.select("event_time", "is_start", lon.alias("lon"), lat.alias("lat")).where(box.contains("lon", "lat"))
+    cell = lambda c: F.floor(F.col(c) * cells_per_degree).cast("int")
+    cells = places.groupBy(F.window("event_time", "1 hour", "15 minutes"), cell("lon").alias("cell_x"), cell("lat").alias("cell_y")).agg(
+        F.count_if("is_start").alias("pickups"), F.count_if(~F.col("is_start")).alias("dropoffs")
+    )
+    entry = F.struct((F.col("dropoffs") - F.col("pickups")).alias("less"), "cell_x", "cell_y", "pickups", "dropoffs")
+    surplus = F.when(F.col("pickups") > F.col("dropoffs"), entry)
+    tops = cells.groupBy(F.window(F.col("window"), "15 minutes").alias("quarter")).agg(F.slice(F.sort_array(F.collect_list(surplus)), 1, k).alias("top"))
+    return tops.select(F.col("quarter.end").alias("window_end"), F.posexplode("top").alias("pos", "cell")).select(
+        "window_end", (F.col("pos") + 1).alias("rank"), "cell.cell_x", "cell.cell_y", "cell.pickups", "cell.dropoffs"
+    )

@@ -356,3 +356,41 @@ def rebalancing_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
         "terminal", "day", "bikes_needed", "docks_needed", "net",
         (F.col("bikes_needed") + F.col("docks_needed") <= F.col("dock_count")).alias("fits"),
     )
+
+
+def _standing_changes(trips: DataFrame) -> DataFrame:
+    """Per terminal and day, how the number of bikes standing there at midnight changes from the day before.
+
+    A bike stands where its latest trip ended, from the first midnight after that trip until it
+    starts the next one.  Only the two ends of each stay become rows, however long it lasts.
+    """
+    columns = ["start_date", "end_date", "end_terminal"]
+    stays = with_previous(trips.select("bike_id", "trip_id", *columns), "bike_id", ["start_date", "trip_id"], columns)
+    last = trips.groupBy("bike_id").agg(F.max_by(F.struct(*columns), F.struct("start_date", "trip_id")).alias("t")).select("t.*")
+    first_day = lambda start, end: F.date_add(F.to_date(F.greatest(start, end)), 1)
+    ended = stays.where(F.col("prev_end_terminal").isNotNull()).select(
+        F.col("prev_end_terminal").alias("terminal"),
+        first_day("prev_start_date", "prev_end_date").alias("since"),
+        F.date_add(F.to_date("start_date"), 1).alias("until"),
+    ).where("since < until")
+    changes = ended.select("terminal", F.explode(F.array(F.struct(F.col("since").alias("day"), F.lit(1).alias("bikes")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("bikes")))).alias("c"))
+    open_stays = last.select(F.col("end_terminal").alias("terminal"), first_day("start_date", "end_date").alias("day"), F.lit(1).alias("bikes"))
+    return changes.select("terminal", "c.*").union(open_stays).groupBy("terminal", "day").agg(F.sum("bikes").alias("bikes"))
+
+
+def overnight_moves(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per terminal and day of ``rebalancing_plan``: bikes standing there at midnight, and how many trucks
+    must bring or take away for the day's trips.  ``take`` is null where the dock count is."""
+    plan = rebalancing_plan(trips, stations).select("terminal", "day", "bikes_needed", "docks_needed")
+    both = plan.join(_standing_changes(trips), ["terminal", "day"], "full_outer")
+    # A row for each day of a terminal at most, so its window stays small.
+    so_far = Window.partitionBy("terminal").orderBy("day")
+    days = both.withColumn("standing", F.coalesce(F.sum("bikes").over(so_far), F.lit(0))).where(F.col("bikes_needed").isNotNull())
+    docks = small_side(stations.select(F.col("station_id").alias("terminal"), "dock_count"))
+    zero = F.lit(0).cast("bigint")
+    too_many = F.greatest(F.col("standing") + F.col("docks_needed") - F.col("dock_count"), zero)
+    return days.join(docks, "terminal").select(
+        "terminal", "day", "standing",
+        F.greatest(F.col("bikes_needed") - F.col("standing"), zero).alias("bring"),
+        F.when(F.col("dock_count").isNotNull(), too_many).alias("take"),
+    )

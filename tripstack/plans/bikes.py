@@ -275,3 +275,38 @@ def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes and free docks each station needs at midnight to get through the day's trips."""
     return T.rebalancing_plan(_unique_trips(spark, data_dir), _stations(spark, data_dir))
+
+
+def overnight_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes that trucks must bring to or take from each station overnight, given where trips left them."""
+    return T.overnight_moves(_unique_trips(spark, data_dir), _stations(spark, data_dir))
+
+
+def station_demand_forecast(
+    spark: SparkSession, data_dir: str, month: str = "2015-08-01", out_dir: str | None = None
+) -> DataFrame:
+    """Trips expected to leave each station on every day of the month that begins on ``month``.
+
+    Learns from the trips started before.  Saves the model to ``model/`` and, once the month's own trips are
+    in the table, the root mean squared errors of the forecast and of each station's daily mean to ``metrics/``.
+    """
+    out_dir = out_dir or work_path(spark, "station_demand_forecast")
+    return _forecast(_unique_trips(spark, data_dir).select("trip_id", "start_terminal", "start_date"), month, out_dir)
+
+
+def _forecast(trips: DataFrame, month: str, out_dir: str) -> DataFrame:
+    from tripstack.operators.models import WeeklyDemandModel
+
+    spark, first = trips.sparkSession, F.to_timestamp_ntz(F.lit(month))
+    next_month = F.add_months(F.lit(month).cast("date"), 1)
+    model = WeeklyDemandModel.fit(trips.where(F.col("start_date") < first), month)
+    model.save(f"{out_dir}/model")
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(month).cast("date"), F.date_sub(next_month, 1))).alias("day"))
+    forecast = model.transform(days).checkpoint()
+    demand = trips.where((F.col("start_date") >= first) & (F.col("start_date") < next_month)).groupBy(
+        F.col("start_terminal").alias("terminal"), F.to_date("start_date").alias("day")
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.coalesce("trips", F.lit(0)) - F.col(guess), 2)))
+    metrics = forecast.join(demand, ["terminal", "day"], "left").agg(error("predicted_trips").alias("rmse"), error("mean_trips").alias("mean_rmse"))
+    write_report_parquet(metrics, f"{out_dir}/metrics")
+    return forecast.select("terminal", "day", "predicted_trips")

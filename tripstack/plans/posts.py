@@ -152,6 +152,12 @@ def language_experts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return A.top_answerers(P.parse_posts(_lines(spark, data_dir), columns).checkpoint(), _languages(spark, data_dir), k)
 
 
+def language_community(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and language: how many people take part, are new, came from other languages, or stayed."""
+    columns = ["post_id", "post_type_id", "parent_id", "creation_date", "owner_user_id", "tags"]
+    return A.community(P.parse_posts(_lines(spark, data_dir), columns).checkpoint(), _languages(spark, data_dir))
+
+
 def post_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump file: lines, posts, broken row lines, repeated posts, and questions
     missing a date or tags.  A repeat is a post whose Id occurs on an earlier line

@@ -139,6 +139,12 @@ def reconcile_rides_fares(
     return _run(R.reconcile(starts, fares, tolerance), out_dir, partition_by=["status"])
 
 
+def taxi_shortages(spark: SparkSession, rides_src: str, out_dir: str, max_delay: str, **source) -> DataFrame:
+    """Every quarter of an hour, the parts of the city where most more rides began than ended in the last hour."""
+    rides = R.drop_repeats(_rides(spark, rides_src, max_delay, **source), ["ride_id", "is_start"])
+    return _run(R.shortages(rides), out_dir)
+
+
 def stream_tag_counts(spark: SparkSession, lines_src: str, out_dir: str, **source) -> DataFrame:
     """Tag counts per year kept current as dump lines arrive.
 
