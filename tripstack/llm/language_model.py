@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tripstack.llm.text import Words, as_long, blocks
 
 DEPTH = 5
+LEAST_SEEN = 2  # a context seen less often predicts nearly as the shorter one does, and such contexts are many
 END = b"\n"
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 BUCKET_WORDS = 1_000_000
 END_WORD = np.uint64(0x5BD1E995)
 _SLOT_BITS = 22
@@ -105,7 +106,8 @@ def _subtree(table: pa.Table) -> pa.Table:
         mixed = mixed[above] + rest[above] * own[d] * (n1 + 0.5) / (n0 + n1 + 1)
         rest = rest[above] * (1 - own[d])
         one = mixed + rest / 2
-        out.append((key | np.uint64(d + 1 << 56), np.log(one / (1 - one)).astype(np.float32)))
+        held = (n0 + n1 >= LEAST_SEEN) | (d == 0)
+        out.append((key[held] | np.uint64(d + 1 << 56), np.log(one / (1 - one))[held].astype(np.float32)))
     key, n0, n1 = levels[0]
     top = np.stack([(key & np.uint64(255)).astype(np.float64), n0, n1, weighted[0]])
     return pa.table({"key": [np.concatenate([x for x, _ in out]).tobytes()], "odds": [np.concatenate([x for _, x in out]).tobytes()], "top": [top.tobytes()]})
@@ -180,6 +182,32 @@ def _slot(gram: np.ndarray) -> np.ndarray:
     return (gram * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
 
+class Scorer:
+    """A model with the probabilities of most sequences it has seen at hand.  A worker process unpacks it once."""
+
+    def __init__(self, model: Model):
+        seen = model.sequences()
+        values = (model.log10(seen[k : k + 200_000]).astype(np.float32) for k in range(0, len(seen), 200_000))
+        self.model, self.value = model, np.concatenate([np.empty(0, np.float32), *values])
+
+    def __getstate__(self) -> tuple[Model, np.ndarray]:
+        return self.model, self.value
+
+    def __setstate__(self, state: tuple[Model, np.ndarray]) -> None:
+        self.model, value = state
+        seen = self.model.sequences()
+        self.slot_gram, self.slot_value = np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(1 << _SLOT_BITS, np.float32)
+        self.slot_gram[_slot(seen)], self.slot_value[_slot(seen)] = seen, value
+
+    def log10(self, gram: np.ndarray) -> np.ndarray:
+        """Most sequences have a slot of their own; the others are evaluated, each once."""
+        at = _slot(gram)
+        score, other = self.slot_value[at].astype(np.float64), np.flatnonzero(self.slot_gram[at] != gram)
+        held, back = np.unique(gram[other], return_inverse=True)
+        score[other] = self.model.log10(held)[back]
+        return score
+
+
 def _offered(buckets: int) -> Callable:
     """Each word of a block once, with how often its training texts hold it."""
 
@@ -210,8 +238,6 @@ def _counted(table: pa.Table) -> pa.Table:
 
 def _scored(shared) -> Callable:
     def run(table: pa.Table, counts: pa.Table) -> pa.Table:
-        model, value = shared.value
-        seen = model.sequences()
         texts = table.column("text").combine_chunks()
         join = lambda name, kind: np.frombuffer(b"".join(counts.column(name).to_pylist()), dtype=kind)
         word, times = join("word", np.uint64), join("times", np.int64)
@@ -220,14 +246,8 @@ def _scored(shared) -> Callable:
         words = Words(texts, lower=True)
         c, end = times[np.searchsorted(word, words.hashes)], times[np.searchsorted(word, END_WORD)]
         sums = lambda x: np.diff(np.append(0, np.cumsum(x))[words.starts])
-        # Most sequences have a slot of their own; the others are evaluated, each once.
-        slot_gram, slot_value = np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(1 << _SLOT_BITS, np.float32)
-        slot_gram[_slot(seen)], slot_value[_slot(seen)] = seen, value
         gram, starts = _stream(texts.to_pylist())
-        at = _slot(gram)
-        score, other = slot_value[at].astype(np.float64), np.flatnonzero(slot_gram[at] != gram)
-        held, back = np.unique(gram[other], return_inverse=True)
-        score[other] = model.log10(held)[back]
+        score = shared.value.log10(gram)
         return pa.table({
             "doc_id": table.column("doc_id"), "held_out": table.column("held_out"),
             "n_tokens": np.diff(words.starts) + 1, "n_known": sums(c > 0) + int(end > 0),
@@ -247,10 +267,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     plus one), score (log10 probability under the byte model) and bits_per_byte.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = train(docs.where("not held_out"))
-    seen = model.sequences()
-    value = [model.log10(seen[k : k + 200_000]).astype(np.float32) for k in range(0, len(seen), 200_000)]
-    shared = docs.sparkSession.sparkContext.broadcast((model, np.concatenate([np.empty(0, np.float32), *value])))
+    shared = docs.sparkSession.sparkContext.broadcast(Scorer(train(docs.where("not held_out"))))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // SHARD_BYTES)).alias("block")
     # The texts are shuffled once, for their words' counts and for their scores.
