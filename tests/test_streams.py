@@ -5,11 +5,12 @@ import os
 
 import pytest
 
-from tests.fixtures import fare_rows, fares_df, ride_rows, rides_df
+from tests.fixtures import at, fare_rows, fares_df, ride_rows, rides_df
 from tripstack.functions.geo import haversine
 from tripstack.operators import rides as R
 from tripstack.schemas import FARES, RIDES
 from tripstack.streaming import jobs as J
+from tripstack.streaming.leaders import tip_leader_corrections
 from tripstack.streaming.runner import LateRowsError
 
 SENTINEL_TIME = "09:00"
@@ -217,6 +218,25 @@ def test_dedupe_and_durations(spark, scratch):
     assert collect(d, "ride_id", "seconds") == [(7, 1200.0)]
 
 
+def test_tip_leaders_are_announced_and_corrected(spark, scratch):
+    """Driver 1 leads the first hour until a fare of driver 2 arrives an hour late."""
+    src = Folder(spark, f"{scratch}/fares", FARES)
+    late = [("fare", 3, at("01:50")), ("fare", 3, at("01:55")), ("ride", 1, at("05:00")), ("fare", 1, at("01:01"))]
+    arrivals = spark.createDataFrame(late, "feed string, ride_id long, arrived_at timestamp")
+    run = lambda: tip_leader_corrections(spark, src.path, arrivals, f"{scratch}/o", max_files_per_trigger=1)
+    row = lambda r: (r.window_end_ms // 3_600_000 % 24, r.announced_driver_id, r.announced_tips and float(r.announced_tips), r.driver_id, float(r.tips), r.late_fares)
+    src.deliver(fare_rows([(1, 1, "00:50", 5), (2, 2, "00:55", 3)]))
+    assert run().count() == 0  # the hour may not be over
+    src.deliver(fare_rows([(4, 7, "01:10", 1), (1, 1, "00:50", 5)]))
+    assert [row(r) for r in run().collect()] == [(1, 1, 5.0, 1, 5.0, 0)]
+    src.deliver(fare_rows([(3, 2, "00:20", 4)]))
+    src.deliver(fare_rows([(5, 6, "04:00", 2)]))
+    expected = [(1, 1, 5.0, 2, 7.0, 1), (2, 7, 1.0, 7, 1.0, 0)]
+    assert sorted(row(r) for r in run().collect()) == expected == sorted(row(r) for r in run().collect())
+    told = spark.read.parquet(f"{scratch}/o/news").groupBy("window_end_ms").count().orderBy("window_end_ms").collect()
+    assert [r["count"] for r in told] == [2, 1]
+
+
 def test_shortages(spark, scratch):
     a, b, out = (-73.99, 40.75), (-73.91, 40.71), (-75.0, 40.7)
     src = Folder(spark, f"{scratch}/rides", RIDES)
