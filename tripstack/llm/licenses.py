@@ -23,19 +23,25 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
+# The GNU licences and their versions, and the Creative Commons licences; each has the same notices but for its name.
+GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3")]
+COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+for _id, _kind, _version in GNU:
+    TEMPLATES += [
+        (_id, f"This work is licensed under the GNU {_kind} Public License, version {_version}."),
+        (_id, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_kind} Public License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."),
+    ]
+for _id, _kind in COMMONS.items():
+    TEMPLATES += [(f"CC-{_id}-4.0", f"Licensed under CC {_id} 4.0."), (f"CC-{_id}-4.0", f"This work is licensed under a Creative Commons {_kind} 4.0 International License.")]
 TEMPLATES += [(p.stem.split("_")[0], p.read_text()) for p in sorted((pathlib.Path(__file__).parent / "license_texts").glob("*.txt"))]
 # Templates of more words are ruled out by the length of a text, not by its words.
 LONG = 500
+# Words that a licence's version follows.
+VERSIONED = ["version", "v", "license", "by", "sa", "nc", "nd", "attribution", "sharealike", "noncommercial", "noderivatives"]
 
 
 def _words(text: Column) -> Column:
@@ -48,6 +54,12 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
 
 
+def _version(words: Column) -> Column:
+    """Hashes of the pairs that tell a notice's version.  One word hardly changes the coefficient, but here it is another licence."""
+    told = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.when(a.isin(VERSIONED) & b.rlike("^[0-9]+$"), F.xxhash64(a, b)))
+    return F.when(F.size(words) <= LONG, F.array_distinct(F.filter(told, lambda p: p.isNotNull()))).otherwise(F.array().cast("array<long>"))
+
+
 def telling_words(templates: list[list[str]], dice: float) -> list[str]:
     """Words of which every passage that reaches ``dice`` with a template contains one.
 
@@ -112,7 +124,8 @@ def _runs(pairs: Column, template: Column, dice: float) -> Column:
         return F.struct(both.alias("both"), (2 * both / (m + both + other)).alias("dice"), (a["at"] - b["at"]).alias("brevity"), template["license"].alias("license"), a["at"].alias("first"), b["at"].alias("last"))
 
     places = F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(template["pairs"], p), i)), lambda i: i.isNotNull())
-    return F.filter(_let(_let(places, edges), bounds), lambda r: r["dice"] >= dice)
+    alike = F.filter(_let(_let(places, edges), bounds), lambda r: r["dice"] >= dice)
+    return F.filter(alike, lambda r: F.size(F.array_except(template["version"], F.slice(pairs, r["first"] + 1, r["last"] - r["first"] + 1))) == 0)
 
 
 def _best_apart(runs: Column) -> Column:
@@ -126,7 +139,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     """The licences that each document names or quotes: doc_id, license, dice and the passage's line.
 
     ``docs`` has doc_id and text.  A passage may lie anywhere in a text, within a line or over
-    several, and matches if its coefficient with a template reaches ``dice``.  Where passages
+    several, and matches if its coefficient with a template reaches ``dice`` and it names the version that a
+    notice names.  Where passages
     overlap, the one that shares most words with its template holds, and of equal ones the licence
     last in the alphabet.  ``line`` is where the passage begins, counted from 1, or 0 where it
     makes up a whole text of several lines.  Null and empty texts match nothing.
@@ -134,8 +148,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     templates = templates or TEMPLATES
     known = docs.sparkSession.createDataFrame(templates, "license string, text string").select("license", _words(F.col("text")).alias("words"))
     may_match = _may_match(F.col("text"), [k.words for k in known.collect()], dice)
-    known = known.select("license", F.array_distinct(_pairs(F.col("words"))).alias("pairs"))
-    known = known.agg(F.collect_list(F.struct("license", "pairs")).alias("known"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("known_pairs"))
+    known = known.select("license", F.array_distinct(_pairs(F.col("words"))).alias("pairs"), _version(F.col("words")).alias("version"))
+    known = known.agg(F.collect_list(F.struct("license", "pairs", "version")).alias("known"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("known_pairs"))
     found = docs.where(may_match).select(F.col("doc_id").cast("long").alias("doc_id"), "text", _pairs(_words(F.col("text"))).alias("pairs"))
     found = found.crossJoin(F.broadcast(known)).withColumn("shared", F.array_intersect("pairs", "known_pairs"))
     enough = lambda k: F.size(F.array_intersect("shared", k["pairs"])) >= F.size(k["pairs"]) * (dice / (2 - dice)) - 1e-9
