@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstack.operators import answers as A
 from tripstack.operators import tags as T
+from tripstack.operators.tagger import ClueList, clues
 from tripstack.session import work_path
 from tripstack.sources import posts as P
 from tripstack.sources.languages import parse_language_lines
@@ -158,6 +159,34 @@ def language_community(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.community(P.parse_posts(_lines(spark, data_dir), columns).checkpoint(), _languages(spark, data_dir))
 
 
+def language_tagger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Suggest a language for every question without tags, from its title and body: post_id, language.
+
+    Questions tagged with a language teach the model, but those whose id is a multiple of 10 test it
+    and get a suggestion too.  Saves the model to ``model/``, and the share of test questions whose
+    suggestion is among their languages to ``metrics/``, next to that of always suggesting the most
+    common language.  Without tagged questions there is nothing to suggest and the result is empty.
+    """
+    out_dir = out_dir or work_path(spark, "language_tagger")
+    posts = P.parse_posts(_lines(spark, data_dir), ["post_id", "post_type_id", "title", "body", "tags"])
+    questions = posts.where("post_type_id = 1 AND post_id IS NOT NULL").select("post_id", "tags", clues(F.col("title"), F.col("body")).alias("clues")).checkpoint()
+    tags = T.post_tags(questions.withColumn("creation_date", F.lit(None).cast("string")))
+    languages = T.language_tags(tags, _languages(spark, data_dir)).groupBy("post_id").agg(F.collect_set("tag").alias("languages"))
+    examples = questions.join(languages, "post_id").select("post_id", "clues", "languages")
+    is_test = F.col("post_id") % 10 == 0
+    model = ClueList.fit(examples.where(~is_test))
+    model.save(f"{out_dir}/model")
+    asked = examples.where(is_test).select("post_id", "clues", "languages")
+    untagged = questions.where("coalesce(tags, '') = ''").select("post_id", "clues", F.lit(None).cast("array<string>").alias("languages"))
+    asked = asked.union(untagged)
+    told = model.transform(asked).checkpoint()
+    usual = model.rules.where("clue IS NULL").select(F.col("language").alias("usual"))
+    right = lambda name: F.avg(F.array_contains("languages", F.col(name)).cast("int"))
+    tests = asked.where("languages IS NOT NULL").join(told, "post_id").join(F.broadcast(usual))  # one row
+    write_report_parquet(tests.agg(right("language").alias("test_share_right"), right("usual").alias("baseline_share_right")), f"{out_dir}/metrics")
+    return told
+
+
 def post_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump file: lines, posts, broken row lines, repeated posts, and questions
     missing a date or tags.  A repeat is a post whose Id occurs on an earlier line
