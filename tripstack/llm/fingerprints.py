@@ -2,6 +2,8 @@
 
 Articles and forms of "to be" occur all over natural text but rarely in menus, tables or
 link lists.  Each is an anchor, and with the two content words behind it makes a signature.
+Where none has occurred for a while, as in tables and other languages, content words chosen by
+their hash are anchors too, so that every part of a text adds signatures.
 The set of a text's signatures is its fingerprint.  It survives edits elsewhere in the text,
 so the Jaccard coefficient of two fingerprints tells how much two texts share.
 """
@@ -29,6 +31,7 @@ FUNCTION_WORDS = (
     "y o del al en por para con que se no lo su como"
 ).split()
 GROUP_BYTES = 16_000_000
+GAP = 12  # words without an anchor after which every other content word may serve as one
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -45,7 +48,12 @@ def signature_sets(texts: list[bytes]) -> list[np.ndarray]:
     h, anchors = words.hashes, _hashes(ANCHORS)
     anchor = _member(h, anchors)
     content = np.flatnonzero(~anchor & ~_member(h, _hashes(FUNCTION_WORDS)))
-    at = np.flatnonzero(anchor)
+    place = np.arange(len(h))
+    last = np.maximum.accumulate(np.where(anchor, place, -1)) if len(h) else place
+    bare = (last < np.repeat(words.starts[:-1], np.diff(words.starts))) | (place - last > GAP)
+    chosen = np.zeros(len(h), dtype=bool)
+    chosen[content] = bare[content] & (h[content] & np.uint64(1) == 0)
+    at = np.flatnonzero(anchor | chosen)
     padded, chained = np.append(content, [len(h), len(h)]), np.append(h, np.uint64(0))
     out = []
 
@@ -59,7 +67,7 @@ def signature_sets(texts: list[bytes]) -> list[np.ndarray]:
     for k, (a, b) in enumerate(words.spans()):
         own = at[ends[k] : ends[k + 1]]
         if b > a:
-            name, after = np.append(h[own], np.uint64(0)), np.append(own, a)
+            name, after = np.append(h[own], np.uint64(0)), np.append(own + chosen[own], a)
             if not len(content) or padded[np.searchsorted(content, a)] >= b:
                 name[-1] = h[a:b].sum(dtype=np.uint64)  # no content words at all: the function words themselves
             out.append(np.unique((chains(after, name, b) >> np.uint64(32)).astype(np.uint32)))
