@@ -130,18 +130,27 @@ def _index(items: DataFrame, idf: np.ndarray, place: np.ndarray, vectors: np.nda
     return Index(idf, place, vectors, windows, [r.item_id for r in rows], [texts.hashes[a:b] for a, b in texts.spans()])
 
 
-def common_words(item: np.ndarray, text: np.ndarray) -> int:
-    """Length of the longest common subsequence, with one bit for each word of the item."""
+def places(item: np.ndarray) -> dict[int, int]:
+    """Where each word of an item stands, one bit a place."""
     at: dict[int, int] = {}
     for k, word in enumerate(item.tolist()):
         at[word] = at.get(word, 0) | 1 << k
-    full = (1 << len(item)) - 1
+    return at
+
+
+def common_words(at: dict[int, int], n: int, text: list[int], least: float = 0) -> int:
+    """Length of the longest common subsequence of a text and an item of ``n`` words, given their places.
+
+    0 if it can't reach ``least``, because too few of the item's words occur in the text at all.
+    """
+    if sum(at[word].bit_count() for word in at.keys() & text) < least:
+        return 0
+    full = (1 << n) - 1
     row = full
-    for word in text.tolist():
-        if hit := at.get(word):
-            both = row & hit
-            row = ((row + both) | (row - both)) & full
-    return len(item) - row.bit_count()
+    for hit in [at[word] for word in text if word in at]:
+        both = row & hit
+        row = ((row + both) | (row - both)) & full
+    return n - row.bit_count()
 
 
 def _all_windows(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,6 +163,18 @@ def _all_windows(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     return first, np.minimum(first + width, b[np.searchsorted(b, first, side="right")])
 
 
+def _running_sums(rows: np.ndarray) -> np.ndarray:
+    """The sums of the first 0, 1, 2, ... rows.  Blocks of rows are summed side by side, far faster than a plain running sum."""
+    side = 64
+    out = np.zeros((-(-(len(rows) + 1) // side) * side, rows.shape[1]), dtype=np.float32)
+    out[1 : len(rows) + 1] = rows
+    held = out.reshape(-1, side, rows.shape[1])
+    for k in range(1, side):
+        held[:, k] += held[:, k - 1]
+    held[1:] += np.cumsum(held[:-1, -1], axis=0)[:, None]
+    return out
+
+
 def _near(index: Index, terms: np.ndarray, starts: np.ndarray, cosine: float, vocabulary: float) -> Iterator[tuple[int, int, int]]:
     """First word, width and item of the windows near an item; of those that begin within one width, the nearest."""
     weight = index.idf[terms]
@@ -169,8 +190,7 @@ def _near(index: Index, terms: np.ndarray, starts: np.ndarray, cosine: float, vo
         if all(c.start == c.stop for c in cuts.values()):
             continue
         part = slice(at, at + CHUNK + WINDOW)
-        sums = np.zeros((len(terms[part]) + 1, index.vectors.shape[1]), dtype=np.float32)
-        np.cumsum(weight[part, None] * index.vectors[index.place[terms[part]]], axis=0, out=sums[1:])
+        sums = _running_sums(weight[part, None] * index.vectors[index.place[terms[part]]])
         for width, cut in cuts.items():
             first, end = held[width][0][cut], held[width][1][cut]
             x = sums[end - at] - sums[first - at]
@@ -185,15 +205,20 @@ def _near(index: Index, terms: np.ndarray, starts: np.ndarray, cosine: float, vo
 
 def _search(index: Index, cosine: float, vocabulary: float, overlap: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = [places(own) for own in index.words]
         for batch in blocks(batches):
             words = Words(batch.column("text"), lower=True, plain=True)
             best: dict[tuple[int, int], float] = {}
             for s, width, i in _near(index, _terms(words.hashes), words.starts, cosine, vocabulary):
                 doc, own = int(np.searchsorted(words.starts, s, side="right")) - 1, index.words[i]
                 n, reach = len(own), max(len(own), width)
-                around = words.hashes[max(words.starts[doc], s - reach) : min(words.starts[doc + 1], s + width + reach)]
-                common, answer = common_words(own, around), own[-max(3, n // 5) :]
-                if common >= max(overlap * n, min(n, LEAST_WORDS)) and common_words(answer, around) >= 0.5 * len(answer):
+                around = words.hashes[max(words.starts[doc], s - reach) : min(words.starts[doc + 1], s + width + reach)].tolist()
+                least = max(overlap * n, min(n, LEAST_WORDS))
+                common = common_words(whole[i], n, around, least)
+                if common < least:
+                    continue
+                answer = own[-max(3, n // 5) :]
+                if common_words(places(answer), len(answer), around) >= 0.5 * len(answer):
                     best[doc, i] = max(common / n, best.get((doc, i), 0))
             if best:
                 doc, item = zip(*best)
