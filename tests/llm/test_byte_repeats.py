@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import corpus, texts
 from tripstack.llm import byte_repeats, suffix_order
 
@@ -56,3 +58,8 @@ def test_equals_a_plain_version(spark, monkeypatch, block, held):
 
 def test_empty_table(spark):
     assert byte_repeats.remove_repeated_bytes(corpus(spark).limit(0)).count() == 0
+
+
+def test_columns_that_are_never_null_pass_through(spark):
+    docs = corpus(spark, {1: "a" * 150, 2: "a" * 150}).withColumn("fixed", F.lit("x"))
+    assert {r.fixed for r in byte_repeats.remove_repeated_bytes(docs).select("rest.fixed").collect()} == {"x"}

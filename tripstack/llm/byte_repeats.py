@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripstack.llm.suffix_order import Suffixes, on_disk, scratch_file
 from tripstack.llm.text import mix
@@ -304,5 +305,6 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     out = "shard long, block long, stretches binary, text binary, repeats binary"
     stretches = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_stretches(width, 1 + size // SHARD_BYTES), out)
     found = stretches.groupBy("shard").applyInArrow(_searched(width), "block long, repeats binary")
-    out = f"rest {texts.schema['rest'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
+    # The field itself, since its type's text wouldn't say which columns are never null.
+    out = StructType([texts.schema["rest"], *StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")])
     return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_cut(width), out)

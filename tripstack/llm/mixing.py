@@ -8,6 +8,8 @@ by a hash of its id.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 1000, with
             held = held * np.expand_dims(np.divide(want, now, out=np.zeros_like(want), where=now > 0), other)
         if np.abs(held - before).max() < within:
             break
+    else:
+        warnings.warn(f"Raking hasn't converged after {rounds} rounds; the targets may contradict each other.")
     return held
 
 

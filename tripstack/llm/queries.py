@@ -69,17 +69,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often a training mix takes each document, to meet shares of source, language and topic."""
-    return mixed(_table(spark, folder, "documents")).select("doc_id", "source", "lang", "topic", "mix_weight", "mix_copies")
+    return _drawn(_table(spark, folder, "documents")).select("doc_id", "source", "lang", "topic", "mix_weight", "mix_copies")
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """Documents with ``topic``, ``mix_weight`` and ``mix_copies`` under this module's shares."""
-    docs = docs.withColumn("topic", mixing.topic(F.col("text")))
-    tokens = mixing.token_estimate(F.col("text"))
+def _drawn(docs: DataFrame) -> DataFrame:
+    """Every document as ``row``, beside what this module's shares go by and how often the mix takes it."""
+    text = F.col("text")
+    docs = docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", mixing.topic(text).alias("topic"), mixing.token_estimate(text).alias("tokens"))
+    tokens = F.col("tokens")
     sources = mixing.capped_shares(docs, "source", tokens, LARGEST_SOURCE)
     return mixing.mix(docs, {"source": sources, "lang": LANGUAGE_SHARES, "topic": TOPIC_SHARES}, tokens)
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """Documents with ``mix_weight`` and ``mix_copies`` under this module's shares.  Those of an earlier mix give way."""
+    new = ["mix_weight", "mix_copies"]
+    return _drawn(docs).select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], *new)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word count, the words removed as repeated passages, and a digest of what is left."""
     found = remove_repeats(_table(spark, folder, "documents"))

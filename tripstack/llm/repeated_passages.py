@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripstack.llm.text import Words, as_long, blocks, has_bit, hash_runs, shared_bits
 
@@ -178,6 +179,7 @@ def remove_repeats(docs: DataFrame, width: int = 35, layout: bool = False) -> Da
     texts = docs.select(block, rest, text)
     offered = texts.groupBy("block").applyInArrow(_offered(width, seen, 1 + size // (6 * BUCKET_RUNS)), "bucket long, block long, once binary, again binary")
     confirmed = offered.groupBy("bucket").applyInArrow(_confirmed, "block long, shared binary")
-    out = f"rest {texts.schema['rest'].dataType.simpleString()}, n_words long, n_removed long, kept binary"
+    # The field itself, since its type's text wouldn't say which columns are never null.
+    out = StructType([texts.schema["rest"], *StructType.fromDDL("n_words long, n_removed long, kept binary")])
     found = texts.groupBy("block").cogroup(confirmed.groupBy("block")).applyInArrow(_removed(width, layout), out)
     return found.withColumn("kept", F.col("kept").cast("string"))
