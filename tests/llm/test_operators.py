@@ -56,6 +56,27 @@ def test_similar_groups_lose_no_link(spark, monkeypatch, cell):
     assert found == {k: (len(s), group[k]) for k, s in sets.items()}
 
 
+@pytest.fixture
+def row_counts(monkeypatch):
+    """How many rows the similarity join's intermediate tables have."""
+    found, write = {}, similarity_join.saved
+    monkeypatch.setattr(similarity_join, "saved", lambda df, name: (out := write(df, name), found.update({name: out.count()}))[0])
+    return found
+
+
+def with_passage(spark, n):
+    """Made-up texts that share a passage and nothing else."""
+    return corpus(spark, {k: " ".join([*(f"w{k}x{i}" for i in range(60)), *(f"shared{i}" for i in range(20))]) for k in range(n)})
+
+
+def test_large_regions_keep_only_possible_partners(spark, monkeypatch, row_counts):
+    monkeypatch.setattr(similarity_join, "CELL", 3)
+    monkeypatch.setattr(similarity_join, "SCREENED", 1, raising=False)
+    found = similarity_join.similar_groups(with_passage(spark, 24).repartitionByRange(24, "doc_id")).collect()
+    assert all(r.doc_id == r.component_id for r in found)
+    assert row_counts["gathered"] > 3 and row_counts["merged"] == 0
+
+
 def test_one_of_each_keeps_one_of_repeated_rows(spark):
     docs = corpus(spark, {1: "a b c d e f", 2: "A B C D E F", 3: "other words", 4: None})
     left = similarity_join.one_of_each(docs.union(docs.where("doc_id = 3")))

@@ -7,13 +7,15 @@ near each other gather in regions around pivots:
    ``n - ceil(threshold * n) + 1`` shingles, if all sets are read in one common order.
    Of the texts that share such a shingle, the smallest one becomes the pivot and the
    others join its region.  The order puts shingles of widespread passages last, so that
-   boilerplate gathers no region.
-   Regions merge where they share texts that sizes and sketches can't tell apart.
+   boilerplate gathers few regions.
+   Sizes and sketches tell most texts of a region apart, however large it is.  The texts
+   that they can't tell apart are the regions from here on.
 2. Inside a region, distances to the pivot bound all others: by the triangle inequality
    only texts whose pivot distances differ by at most the radius are compared, and texts
    already joined through a common neighbour are not compared again.
-3. A large region is split into cells that each hold the pivot too.  What its cell
-   doesn't tie to the pivot is the boundary, which is joined with every other cell.
+3. A large region is split into cells that share some of its texts, which tie the cells
+   together.  What stays outside the region's main group then is its boundary, and only
+   that is joined with every other cell.
 
 No step drops or caps anything: the links found connect exactly what all links connect.
 """
@@ -25,13 +27,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.llm.tables import components, saved
 from tripstack.llm.text import Words, as_long, blocks, has_bit, hash_runs, mix, shared_bits
 
 CELL = 1000  # texts compared in one task; a larger region is split, nothing is left out
+SCREENED = 4  # times as many where only sizes and sketches are compared
+SHARED = 0.05  # of a cell's size: how many texts all cells of a region hold
 COMMON_BITS, NEEDED_BITS = 25, 26
 SKETCH = 4096
 
@@ -181,18 +185,25 @@ def _each_region(table: pa.Table) -> Iterator[np.ndarray]:
 
 
 def _screen(threshold: float) -> Callable:
-    """Connects the texts of each region that may be partners, with no more links than that takes."""
+    """Connects the texts of each region that may be partners, with no more links than that takes.
+
+    Where a region's texts come from two cells, only pairs across the two count.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        n, sig, out = table.column("n").to_numpy(), table.column("sig").to_numpy(), []
+        n, sig, cell, out = table.column("n").to_numpy(), table.column("sig").to_numpy(), table.column("cell").to_numpy(), []
         sketches = [np.frombuffer(x, dtype=np.uint64) for x in table.column("sketch").to_pylist()]
         for rows in _each_region(table):
             top, possible = np.arange(len(rows)), _Possible(n[rows], [sketches[k] for k in rows], threshold)
+            own = cell[rows]
+            across = own.min() != own.max()
             for i in range(1, len(rows)):
-                for k in np.unique(top[possible.partners(i, np.arange(i))]):
-                    if k != top[i]:
-                        out.append((sig[rows[i]], sig[rows[k]]))
-                        top[top == k] = top[i]
+                others = top[:i] != top[i]
+                if across:
+                    others &= own[:i] != own[i]
+                for k in np.unique(top[possible.partners(i, np.flatnonzero(others))]):
+                    out.append((sig[rows[i]], sig[rows[k]]))
+                    top[top == k] = top[i]
         return _pairs(out)
 
     return run
@@ -245,21 +256,6 @@ def _join_small(threshold: float) -> Callable:
     return run
 
 
-def _join_cell(threshold: float) -> Callable:
-    """Links of one cell with its pivot, and (as links of a text with itself) what they don't tie to the pivot."""
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.take(pa.array(np.argsort(table.column("sig").to_numpy() != table.column("region").to_numpy(), kind="stable")))
-        sig, links = table.column("sig").to_numpy(), link_sets(_unpack(table), threshold)
-        top = np.arange(len(sig))
-        for i, j in links:
-            top[top == top[i]] = top[j]
-        out = [(sig[i], sig[j]) for i, j in links] + [(x, x) for x in sig[top != top[0]]]
-        return pa.table({"region": pa.array([table.column("region")[0].as_py()] * len(out), pa.int64()), "a": pa.array([x[0] for x in out], pa.int64()), "b": pa.array([x[1] for x in out], pa.int64())})
-
-    return run
-
-
 def _join_edge(threshold: float) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         sig, edge = table.column("sig").to_numpy(), table.column("edge").to_numpy(zero_copy_only=False)
@@ -282,49 +278,68 @@ def _sets(width: int, needed: np.ndarray) -> Callable:
     return run
 
 
+def _spread(regions: DataFrame) -> Column:
+    """Deals whole regions out to groups of about 5,000 rows."""
+    return F.pmod(F.xxhash64("region"), F.lit(1 + regions.count() // 5000)).alias("part")
+
+
+def _possible_links(regions: DataFrame, one: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect the texts of each region which may be partners by their sizes and sketches.
+
+    A large region is cut into cells, and each two of them are compared in a task of their own.
+    """
+    cells = F.expr(f"1 + count div {SCREENED * CELL}").cast("int")
+    sized = regions.join(regions.groupBy("region").count(), "region").withColumn("cells", cells)
+    small = sized.where("cells = 1").join(one, "sig").select(_spread(regions), "region", "sig", "n", "sketch", F.lit(0).alias("cell"))
+    own = F.pmod(F.xxhash64("sig"), F.col("cells")).cast("int")
+    large = sized.where("cells > 1").withColumn("cell", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    large = large.join(one, "sig").select("region", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "sig", "n", "sketch", "cell")
+    return small.groupBy("part").applyInArrow(_screen(threshold), "a long, b long").union(
+        large.groupBy("region", "low", "high").applyInArrow(_screen(threshold), "a long, b long")
+    )
+
+
+def _join_large(large: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) within regions of more than CELL texts."""
+    large = large.select("region", "sig", F.expr(f"1 + count div {CELL}").cast("int").alias("cells"))
+    every = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
+    own = F.pmod(F.xxhash64("sig"), F.col("cells")).cast("int")
+    # About SHARED * CELL texts of each region, by a hash of their own, lie in all its cells.
+    shared = F.pmod(F.xxhash64("sig", F.lit(3)), F.lit(1 << 20)) * F.col("cells") < SHARED * (1 << 20)
+    cells = large.where(~shared).withColumn("cell", own).union(large.where(shared).withColumn("cell", every))
+    tied = saved(cells.join(sets, "sig").groupBy("region", "cell").applyInArrow(_join_small(threshold), "a long, b long"), "cells")
+    group = saved(components(tied), "tied").withColumnRenamed("node", "sig")
+    grouped = large.join(group, "sig", "left").withColumn("group", F.coalesce("component", "sig"))
+    main = grouped.groupBy("region", "group").count().groupBy("region").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
+    edge = grouped.join(main, "region").where("group <> main").select("region", "sig", "cells")
+    parts = edge.groupBy("region").agg(F.expr(f"1 + count(1) div {CELL}").cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("sig", F.lit(2)), F.col("parts")).cast("int")
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    inner = edge.join(parts, "region").withColumn("half", part).withColumn("cell", every).withColumn("edge", F.lit(True))
+    outer = large.join(parts, "region").withColumn("half", each_part).withColumn("cell", own).withColumn("edge", F.lit(False))
+    rest = inner.unionByName(outer).join(sets, "sig").groupBy("region", "half", "cell").applyInArrow(_join_edge(threshold), "a long, b long")
+    return tied.union(rest)
+
+
 def _links(docs: DataFrame, profile: DataFrame, width: int, threshold: float) -> DataFrame:
     """Links (a, b) between signatures of different sets."""
     lead = profile.agg(F.sum(F.floor(F.col("n") * (1 - threshold)) + 1)).first()[0] or 0
-    texts = docs.select("text")
     sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(16)) == 0).select("text").mapInArrow(_common(width), "h long, times long")
     often = sample.groupBy("h").agg(F.sum("times").alias("times")).where("times > 3")
     common = shared_bits(often, F.col("h"), COMMON_BITS)
-    packed = texts.mapInArrow(_entries(width, threshold, common, 1 + lead // 500_000), "bucket long, shingles binary, sigs binary, near binary")
+    packed = docs.select("text").mapInArrow(_entries(width, threshold, common, 1 + lead // 500_000), "bucket long, shingles binary, sigs binary, near binary")
     gathered = saved(packed.groupBy("bucket").applyInArrow(_pivots, "sig long, pivot long, local boolean"), "gathered")
     regions = saved(_regions(gathered), "regions")
-    sizes = regions.groupBy("region").count()
-    regions = regions.join(sizes, "region")
     one = profile.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    spread = F.pmod(F.xxhash64("region"), F.lit(1 + regions.count() // 5000)).alias("part")
-    small = regions.where(F.col("count") <= CELL).join(one, "sig").select(spread, "region", "sig", "n", "sketch")
-    possible = small.groupBy("part").applyInArrow(_screen(threshold), "a long, b long")
-    wide = regions.where(F.col("count") > CELL).select(F.col("sig").alias("a"), F.col("region").alias("b"))
     # Regions that share texts are one from here on, so that each set travels once.
-    regions = saved(components(possible.union(wide)), "merged").select(F.col("node").alias("sig"), F.col("component").alias("region"))
-    regions = regions.join(regions.groupBy("region").count(), "region")
-    small = regions.where(F.col("count") <= CELL)
-    large = regions.where(F.col("count") > CELL).select("region", "sig", F.expr(f"1 + count div {CELL}").alias("cells"))
+    regions = saved(components(_possible_links(regions, one, threshold)), "merged").select(F.col("node").alias("sig"), F.col("component").alias("region"))
+    sized = regions.join(regions.groupBy("region").count(), "region")
+    small, large = sized.where(F.col("count") <= CELL), sized.where(F.col("count") > CELL)
 
     needed = shared_bits(regions.join(one, "sig").select(F.xxhash64("doc_id").alias("key")), F.col("key"), NEEDED_BITS)
     sets = saved(docs.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(_sets(width, needed), "sig long, held binary"), "sets")
-
-    links = small.join(sets, "sig").select(spread, "region", "sig", "held").groupBy("part").applyInArrow(_join_small(threshold), "a long, b long")
-    if large.isEmpty():
-        return links
-    every = F.explode(F.sequence(F.lit(0), F.col("cells").cast("int") - 1))
-    own = F.pmod(F.xxhash64("sig"), F.col("cells")).cast("int")
-    pivot = F.col("sig") == F.col("region")
-    cells = large.where(~pivot).withColumn("cell", own).union(large.where(pivot).withColumn("cell", every))
-    tied = saved(cells.join(sets, "sig").groupBy("region", "cell").applyInArrow(_join_cell(threshold), "region long, a long, b long"), "cells")
-    edge = tied.where("a = b").select("region", F.col("a").alias("sig")).distinct()
-    parts = edge.groupBy("region").agg(F.expr(f"1 + count(1) div {CELL}").alias("parts"))
-    edge = large.join(parts, "region").join(edge, ["region", "sig"], "left_semi")
-    part = F.pmod(F.xxhash64("sig", F.lit(2)), F.col("parts")).cast("int")
-    each_part = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
-    inner = edge.withColumn("half", part).withColumn("cell", every).withColumn("edge", F.lit(True))
-    outer = large.join(parts, "region").withColumn("half", each_part).withColumn("cell", own).withColumn("edge", F.lit(False))
-    rest = inner.unionByName(outer).join(sets, "sig").groupBy("region", "half", "cell").applyInArrow(_join_edge(threshold), "a long, b long")
-    return links.union(tied.where("a <> b").select("a", "b")).union(rest)
+    links = small.join(sets, "sig").select(_spread(regions), "region", "sig", "held").groupBy("part").applyInArrow(_join_small(threshold), "a long, b long")
+    return links if large.isEmpty() else links.union(_join_large(large, sets, threshold))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
