@@ -77,6 +77,11 @@ def test_large_regions_keep_only_possible_partners(spark, monkeypatch, row_count
     assert row_counts["gathered"] > 3 and row_counts["merged"] == 0
 
 
+def test_widespread_passages_are_known_from_all_texts(spark, row_counts):
+    similarity_join.similar_groups(with_passage(spark, 40).coalesce(1))
+    assert row_counts["gathered"] == 0
+
+
 def test_one_of_each_keeps_one_of_repeated_rows(spark):
     docs = corpus(spark, {1: "a b c d e f", 2: "A B C D E F", 3: "other words", 4: None})
     left = similarity_join.one_of_each(docs.union(docs.where("doc_id = 3")))

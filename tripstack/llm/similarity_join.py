@@ -38,6 +38,7 @@ SCREENED = 4  # times as many where only sizes and sketches are compared
 SHARED = 0.05  # of a cell's size: how many texts all cells of a region hold
 COMMON_BITS, NEEDED_BITS = 25, 26
 SKETCH = 4096
+WIDESPREAD = 3  # texts of one block that hold a shingle of a widespread passage
 
 
 def shingles(words: Words, width: int) -> Iterator[np.ndarray]:
@@ -90,30 +91,21 @@ class _Possible:
 
 
 def _profile(width: int) -> Callable:
+    """A row for each text.  The first of a block also lists the shingles that recur in it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             sets = list(shingles(Words(batch.column("text"), lower=True), width))
+            held, times = np.unique(np.concatenate(sets), return_counts=True)
+            often = [as_long(held[times >= WIDESPREAD]), *[None] * (len(sets) - 1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array([_signature(x) for x in sets], pa.int64()), pa.array([_sketch(x).tobytes() for x in sets], pa.binary())],
-                names=["doc_id", "n", "sig", "sketch"],
+                [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array([_signature(x) for x in sets], pa.int64()), pa.array([_sketch(x).tobytes() for x in sets], pa.binary()), pa.array(often, pa.list_(pa.int64()))],
+                names=["doc_id", "n", "sig", "sketch", "often"],
             )
 
     return run
 
 
-def _common(width: int) -> Callable:
-    """Every shingle of the texts whose id falls in the sample, once a block."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            found = [x for x in shingles(Words(batch.column("text"), lower=True), width) if len(x)]
-            if found:
-                held, times = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(as_long(held)), pa.array(times)], names=["h", "times"])
-
-    return run
-
-
 def _entries(width: int, threshold: float, common: np.ndarray, buckets: int) -> Callable:
     """Leading shingles and their texts, packed by bucket.
 
@@ -324,9 +316,7 @@ def _join_large(large: DataFrame, sets: DataFrame, threshold: float) -> DataFram
 def _links(docs: DataFrame, profile: DataFrame, width: int, threshold: float) -> DataFrame:
     """Links (a, b) between signatures of different sets."""
     lead = profile.agg(F.sum(F.floor(F.col("n") * (1 - threshold)) + 1)).first()[0] or 0
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(16)) == 0).select("text").mapInArrow(_common(width), "h long, times long")
-    often = sample.groupBy("h").agg(F.sum("times").alias("times")).where("times > 3")
-    common = shared_bits(often, F.col("h"), COMMON_BITS)
+    common = shared_bits(profile.select(F.explode("often").alias("h")), F.col("h"), COMMON_BITS)
     packed = docs.select("text").mapInArrow(_entries(width, threshold, common, 1 + lead // 500_000), "bucket long, shingles binary, sigs binary, near binary")
     gathered = saved(packed.groupBy("bucket").applyInArrow(_pivots, "sig long, pivot long, local boolean"), "gathered")
     regions = saved(_regions(gathered), "regions")
@@ -351,7 +341,7 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) ->
     without words have no shingles and stay alone.  Rows may repeat; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    profile = saved(docs.mapInArrow(_profile(width), "doc_id long, n long, sig long, sketch binary"), "profile")
+    profile = saved(docs.mapInArrow(_profile(width), "doc_id long, n long, sig long, sketch binary, often array<long>"), "profile")
     own = F.col("doc_id").alias("component_id")
     if profile.where("n > 0").isEmpty():
         return profile.select("doc_id", F.col("n").alias("n_shingles"), own)
