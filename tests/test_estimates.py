@@ -252,3 +252,12 @@ def test_merge_after_a_stopped_commit_record(spark, scratch):
     os.makedirs(f"{scratch}/t/_commits/version=2/attempt=wstopped/_temporary")
     assert table.merge(spark.createDataFrame([(2, "b")], schema)) == 2
     assert _rows(table) == [(1, "a"), (2, "b")]
+
+
+def test_reloading_a_table_moves_no_stored_row(spark, scratch, monkeypatch):
+    writes, write = [], getattr(KeyedParquetTable, "_write", None)
+    monkeypatch.setattr(KeyedParquetTable, "_write", lambda self, rows, name: (writes.append(name), write(self, rows, name)), raising=False)
+    table = KeyedParquetTable(spark, f"{scratch}/t", "trip_id", buckets=4)
+    for v in ("a", "b"):
+        table.merge(spark.createDataFrame([(k, v) for k in range(20)], "trip_id bigint, v string"))
+    assert _rows(table) == [(k, "b") for k in range(20)] and len(writes) == 2

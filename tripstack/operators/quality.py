@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tripstack.operators.joins import small_side
 from tripstack.schemas import TRIPS
 
+SLICES = 16  # tasks that a merge may spread one bucket's new rows over
+
 
 def check_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per trip_id with all trip columns, ``copies`` and ``problem``.
@@ -91,44 +93,48 @@ class KeyedParquetTable:
             return None
         return self._folders(live).drop("bucket", "write")
 
+    def _write(self, rows: DataFrame, write: str) -> None:
+        rows.withColumn("write", F.lit(write)).write.mode("append").partitionBy("bucket", "write").parquet(self.path)
+
+    def _written(self, write: str) -> set[int]:
+        """The buckets that have a folder of this write."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/bucket=*/write={write}")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return {int(f.getPath().getParent().getName().split("=")[1]) for f in found or []}
+
     def merge(self, batch: DataFrame) -> int:
         """Merge ``batch`` (any number of copies per key; one of them is kept); returns the new version."""
         buckets, live = self._live()
         bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int")
-        # Read three times below (keys, buckets, rows); the checkpoint fixes which copy of a
-        # repeated key is kept and keeps the batch's lineage out of the merge.
-        batch = batch.dropDuplicates([self.key]).withColumn("bucket", bucket).checkpoint()
-        batch_buckets = {r[0] for r in batch.select("bucket").distinct().collect()}
+        write = f"w{uuid.uuid4().hex}"
+        # One shuffle finds the copies of a key and gathers each bucket's rows in SLICES tasks at most,
+        # so that each folder gets a few files.  What is written here is read below.
+        part = F.pmod(F.xxhash64(F.col(self.key), F.lit(1)), F.lit(SLICES))
+        rows = batch.withColumns({"bucket": bucket, "slice": part}).repartition("bucket", "slice")
+        self._write(rows.dropDuplicates(["bucket", "slice", self.key]).drop("slice"), write)
+        batch_buckets = self._written(write)
 
         parts: dict[int, int] = {}
         for b, _ in live:
             parts[b] = parts.get(b, 0) + 1
-        # Buckets where the batch replaces a stored key: a key-only semi join, restricted
-        # to the folders of the buckets the batch falls into.
+        new = self._folders([(b, write) for b in batch_buckets]).select(self.key, "bucket") if batch_buckets else None
+        # How many stored keys the batch replaces in each bucket it falls into: a join of keys alone.
         candidates = [(b, w) for b, w in live if b in batch_buckets]
         replaced: set[int] = set()
+        gone: set[int] = set()  # buckets of which no stored row stays
         if candidates:
             stored = self._folders(candidates).select(self.key, "bucket")
-            hit = stored.join(batch.select(self.key, "bucket"), [self.key, "bucket"], "left_semi")
-            replaced = {r[0] for r in hit.select("bucket").distinct().collect()}
+            hits = stored.join(new.withColumn("hit", F.lit(1)), [self.key, "bucket"], "left").groupBy("bucket").agg(F.count("hit"), F.count(F.lit(1))).collect()
+            replaced = {b for b, hit, _ in hits if hit}
+            gone = {b for b, hit, n in hits if hit == n}
         rewrite = replaced | {b for b, n in parts.items() if n >= self.max_parts}
-
-        cols = [c for c in batch.columns if c != "bucket"]
-        rows = batch
-        if rewrite:
-            old = self._folders([(b, w) for b, w in live if b in rewrite]).drop("write")
-            kept = old.join(batch.select(self.key, "bucket"), [self.key, "bucket"], "left_anti")
-            rows = rows.unionByName(kept.select(*cols, "bucket"))
-        write = f"w{uuid.uuid4().hex}"
-        # Rebalanced on the bucket: adaptive execution splits large buckets over several
-        # tasks and packs small ones, so each folder gets a few well-sized files.
-        (
-            rows.withColumn("write", F.lit(write))
-            .hint("rebalance", "bucket")
-            .write.mode("append")
-            .partitionBy("bucket", "write")
-            .parquet(self.path)
-        )
+        staying = [(b, w) for b, w in live if b in rewrite - gone]
+        if staying:
+            kept = self._folders(staying).drop("write")
+            if new is not None:
+                kept = kept.join(new, [self.key, "bucket"], "left_anti")
+            # Rebalanced on the bucket: adaptive execution splits large buckets over several tasks.
+            self._write(kept.select(*batch.columns, "bucket").hint("rebalance", "bucket"), write)
         written = batch_buckets | rewrite
         new_live = [(b, w) for b, w in live if b not in rewrite] + [(b, write) for b in sorted(written)]
         version = self.current_version() + 1
