@@ -10,6 +10,7 @@ from tripstack.functions.geo import haversine
 from tripstack.operators import rides as R
 from tripstack.schemas import FARES, RIDES
 from tripstack.streaming import jobs as J
+from tripstack.streaming import pairing
 from tripstack.streaming.leaders import tip_leader_corrections
 from tripstack.streaming.runner import LateRowsError
 
@@ -280,3 +281,13 @@ def test_batch_operators_agree_with_fixture(spark):
     rec = R.reconcile(R.withhold_rides(rides_df(spark, RIDES_IN)), fares_df(spark, FARES_IN))
     assert collect(rec, "status", "ride_id") == [("matched", 1), ("unmatched_fare", 3), ("unmatched_fare", 4),
                                                  ("unmatched_ride", 2), ("unmatched_ride", 4)]
+
+
+def test_many_rides_share_a_pairing_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pairing, "BUCKETS", 7, raising=False)
+    rides, fares = Folder(spark, f"{scratch}/rides", RIDES), Folder(spark, f"{scratch}/fares", FARES)
+    rides.deliver(ride_rows([(k, True, "08:00", -73.9, 40.7, -73.8, 40.8) for k in range(1, 41)]))
+    fares.deliver(fare_rows([(k, 1, "08:02", 1) for k in range(21, 61)]))
+    out = J.rides_with_fares(spark, rides.path, fares.path, f"{scratch}/out")
+    assert collect(out, "ride_id") == [(k,) for k in range(21, 41)]
+    assert spark.read.format("statestore").load(f"{scratch}/out/checkpoint").count() == 7
