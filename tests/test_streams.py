@@ -291,3 +291,15 @@ def test_many_rides_share_a_pairing_state(spark, scratch, monkeypatch):
     out = J.rides_with_fares(spark, rides.path, fares.path, f"{scratch}/out")
     assert collect(out, "ride_id") == [(k,) for k in range(21, 41)]
     assert spark.read.format("statestore").load(f"{scratch}/out/checkpoint").count() == 7
+
+
+def test_reconcile_keeps_no_state_for_ride_ends(spark, scratch):
+    rides, fares = Folder(spark, f"{scratch}/rides", RIDES), Folder(spark, f"{scratch}/fares", FARES)
+    place = (-73.9, 40.7, -73.8, 40.8)
+    rides.deliver(ride_rows([(1, True, "08:00", *place), (2, False, "08:01", *place)]))
+    fares.deliver(fare_rows([(1, 1, "08:00", 1), (3, 1, "08:00", 1)]))
+    J.reconcile_rides_fares(spark, rides.path, fares.path, f"{scratch}/out", max_delay="2 hours")
+    found = set()
+    for op in spark.read.format("state-metadata").load(f"{scratch}/out/checkpoint").where("operatorName = 'dedupe'").select("operatorId").distinct().collect():
+        found |= {r[0] for r in spark.read.format("statestore").option("operatorId", op[0]).load(f"{scratch}/out/checkpoint").select("key.ride_id").collect()}
+    assert found == {1, 3}
