@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import corpus, texts
-from tripstack.llm import benchmark_leaks, fingerprints, language_model, licenses, mixing, similarity_join, token_counts, toxicity, url_filter
+from tripstack.llm import benchmark_leaks, fingerprints, language_model, licenses, mixing, similarity_join, tables, token_counts, toxicity, url_filter
 from tripstack.llm.repeated_passages import remove_repeats
 from tripstack.llm.tables import components
 
@@ -42,6 +42,26 @@ def test_components(spark):
     assert dict(map(tuple, found)) == smallest_reachable({x for a, b in links for x in (a, b)}, links)
 
 
+def test_components_of_links_in_many_batches(spark):
+    r = random.Random(3)
+    links = [(r.randrange(4000), r.randrange(4000)) for _ in range(2500)] + [(k, k + 1) for k in range(5000, 5300)]
+    links = [(a, b) for a, b in links if a != b]
+    found = spark.createDataFrame(links, "a long, b long").repartition(9).transform(components).collect()
+    assert dict(map(tuple, found)) == smallest_reachable({x for a, b in links for x in (a, b)}, links)
+
+
+def test_links_of_one_batch_need_no_rounds(spark, monkeypatch):
+    names, write = [], tables.saved
+    monkeypatch.setattr(tables, "saved", lambda df, name: (names.append(name), write(df.coalesce(1), name))[1])
+    found = components(spark.createDataFrame([(k, k + 1) for k in range(300)], "a long, b long")).collect()
+    assert {r.component for r in found} == {0} and len(found) == 301
+    assert len(names) == 2
+
+
+def test_sketches_are_as_long_as_their_texts_need():
+    assert [8 * similarity_join._sketch(np.arange(n, dtype=np.uint64)).nbytes for n in (1, 256, 300, 5000)] == [512, 512, 1024, 16384]
+
+
 @pytest.mark.parametrize("cell", [3, 1000])
 def test_similar_groups_lose_no_link(spark, monkeypatch, cell):
     monkeypatch.setattr(similarity_join, "CELL", cell)

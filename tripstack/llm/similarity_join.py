@@ -37,7 +37,7 @@ CELL = 1000  # texts compared in one task; a larger region is split, nothing is
 SCREENED = 4  # times as many where only sizes and sketches are compared
 SHARED = 0.05  # of a cell's size: how many texts all cells of a region hold
 COMMON_BITS, NEEDED_BITS = 25, 26
-SKETCH = 4096
+SKETCH = 512  # bits at least; they travel with a text to each of its regions
 WIDESPREAD = 3  # texts of one block that hold a shingle of a widespread passage
 
 
@@ -59,11 +59,11 @@ def _signature(held: np.ndarray) -> int:
 
 
 def _sketch(held: np.ndarray) -> np.ndarray:
-    """At least as many parities as there are shingles, by their hashes' low bits.
+    """At least twice as many parities as there are shingles, by their hashes' low bits.
 
     Two sketches differ in no more places than the sets have shingles of their own.
     """
-    size = max(SKETCH, 1 << max(1, len(held) - 1).bit_length())
+    size = max(SKETCH, 2 << max(1, len(held) - 1).bit_length())
     odd = np.bincount((held & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
@@ -110,7 +110,8 @@ def _entries(width: int, threshold: float, common: np.ndarray, buckets: int) ->
     """Leading shingles and their texts, packed by bucket.
 
     A block sends each shingle once: texts of the block that share one gather around the
-    smallest of them here, and only that one is sent on.
+    smallest of them here, and only that one is sent on.  Half a hash tells the shingles of
+    a bucket apart; where two have the same half, more texts gather, never fewer.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +132,14 @@ def _entries(width: int, threshold: float, common: np.ndarray, buckets: int) ->
             pivot = np.repeat(sig[first], np.diff(np.append(first, len(sig))))
             near = np.unique(np.stack([sig, pivot], 1)[sig != pivot], axis=0)
             shingle, sig = shingle[first], sig[first]
-            bucket = (shingle % np.uint64(buckets)).astype(np.int64)
+            bucket, half = (shingle % np.uint64(buckets)).astype(np.int64), (shingle >> np.uint64(32)).astype(np.uint32)
             order = np.argsort(bucket, kind="stable")
             held, at = np.unique(bucket[order], return_index=True)
             cut = np.append(at, len(order))
             rows = [(order[a:b]) for a, b in zip(cut[:-1], cut[1:])]
             pairs = [near.tobytes(), *[b""] * (len(rows) - 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(held), pa.array([shingle[r].tobytes() for r in rows], pa.binary()), pa.array([sig[r].tobytes() for r in rows], pa.binary()), pa.array(pairs, pa.binary())],
+                [pa.array(held), pa.array([half[r].tobytes() for r in rows], pa.binary()), pa.array([sig[r].tobytes() for r in rows], pa.binary()), pa.array(pairs, pa.binary())],
                 names=["bucket", "shingles", "sigs", "near"],
             )
 
@@ -148,7 +149,7 @@ def _entries(width: int, threshold: float, common: np.ndarray, buckets: int) ->
 def _pivots(table: pa.Table) -> pa.Table:
     """For the shingles of one bucket: who gathers around whom."""
     join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
-    shingle, sig, near = join("shingles", np.uint64), join("sigs", np.int64), join("near", np.int64).reshape(-1, 2)
+    shingle, sig, near = join("shingles", np.uint32), join("sigs", np.int64), join("near", np.int64).reshape(-1, 2)
     order = np.lexsort((sig, shingle))
     shingle, sig = shingle[order], sig[order]
     first = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
