@@ -8,12 +8,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import corpus, texts
-from tripstack.llm import benchmark_leaks, fingerprints, language_model, licenses, mixing, similarity_join, tables, token_counts, toxicity, url_filter
+from tripstack.llm import benchmark_leaks, fingerprints, language_model, licenses, mixing, similarity_join, tables, text, token_counts, toxicity, url_filter
 from tripstack.llm.repeated_passages import remove_repeats
 from tripstack.llm.tables import components
 
@@ -58,6 +59,13 @@ def test_links_of_one_batch_need_no_rounds(spark, monkeypatch):
     assert len(names) == 2
 
 
+def test_few_texts_take_little_memory_to_hash(monkeypatch):
+    monkeypatch.setattr(text, "_tables", [])
+    short, long = (text.Words(pa.array([x], pa.binary())).hashes for x in (b"one two", b"one two " * 500))
+    assert long[:2].tolist() == short.tolist()
+    assert sum(x.nbytes for x in text._tables) <= 16 * 2 * 4000
+
+
 def test_sketches_are_as_long_as_their_texts_need():
     assert [8 * similarity_join._sketch(np.arange(n, dtype=np.uint64)).nbytes for n in (1, 256, 300, 5000)] == [512, 512, 1024, 16384]
 

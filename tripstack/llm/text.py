@@ -91,7 +91,8 @@ class Words:
         """Each word's polynomial in a fixed odd base, from differences of one running sum."""
         n = len(self.data)
         if not _tables or len(_tables[0]) < n:
-            size = max(n, BLOCK_BYTES + (BLOCK_BYTES >> 2))
+            # They stay for later blocks, so they grow with need: few texts must not cost a whole block's memory.
+            size = max(n, min(2 * n, BLOCK_BYTES + (BLOCK_BYTES >> 2)))
             _tables[:] = [_powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)]
         total = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(value[self.data] * _tables[0][:n], out=total[1:])
